@@ -68,7 +68,7 @@ def seeded_hash(seed: int, *parts: ColumnLike | int | str) -> Column:
 def seeded_uniform(seed: int, *parts) -> Column:
     """A uniform draw in [0, 1) derived from a seeded hash of the given values."""
     h = seeded_hash(seed, *parts)
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
 def uniform_between(seed: int, lo: float, hi: float, *parts) -> Column:

@@ -404,3 +404,135 @@ def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ------------------------------------------------------------------ fleet, runs and fault log
+def device_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import anomaly_rate_by_device_group
+    from ..sources.tables import read_models
+
+    return anomaly_rate_by_device_group(labelled(featured_from(spark, data_dir)), read_models(spark, data_dir))
+
+
+def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import run_health_summary
+    from ..sources.tables import read_runs
+
+    return run_health_summary(labelled(featured_from(spark, data_dir)), read_runs(spark, data_dir))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import arrival_lag_daily
+
+    return arrival_lag_daily(C.coerce_timestamp(_raw(spark, data_dir)))
+
+
+def device_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import device_daily_health
+
+    return device_daily_health(labelled(featured_from(spark, data_dir)))
+
+
+def _with_scenario(spark: SparkSession, data_dir: str, frame: DataFrame) -> DataFrame:
+    from ..operators.fleet import with_fault_scenario
+    from ..sources.tables import read_faults
+
+    return with_fault_scenario(frame, read_faults(spark, data_dir))
+
+
+def fault_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import fault_window_latency_profile
+
+    return fault_window_latency_profile(_with_scenario(spark, data_dir, clean_from(spark, data_dir)))
+
+
+def cause_vs_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import root_cause_vs_injected_faults
+
+    labelled_clean = A.root_cause_label(clean_from(spark, data_dir))
+    return root_cause_vs_injected_faults(_with_scenario(spark, data_dir, labelled_clean))
+
+
+def forest_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import detector_recall
+
+    detected = detect(featured_from(spark, data_dir), forest="train")
+    return detector_recall(_with_scenario(spark, data_dir, detected))
+
+
+def firmware_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.fleet import anomaly_rate_by_firmware
+    from ..sources.tables import read_runs
+
+    return anomaly_rate_by_firmware(labelled(featured_from(spark, data_dir)), read_runs(spark, data_dir))
+
+
+# ------------------------------------------------------------------ dirty test copies
+def _clean_with_count(spark: SparkSession, data_dir: str):
+    from ..session import materialize
+
+    clean = materialize(clean_from(spark, data_dir))
+    return clean, clean.count()
+
+
+def planted_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import SCENARIO_COLUMNS, inject_scenarios
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_scenarios(clean, 42, n).select(ROW_ID, "scenario", *SCENARIO_COLUMNS)
+
+
+def planted_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.cleaning import CLEAN_COLUMNS
+    from ..operators.faults import inject_nulls
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_nulls(clean, 42, n=n).select(*CLEAN_COLUMNS)
+
+
+def planted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import inject_bad_tokens
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_bad_tokens(clean, 42, n=n).select(ROW_ID, *NUMERIC_COLUMNS)
+
+
+def planted_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import OUT_OF_RANGE, inject_out_of_range
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_out_of_range(clean, 42, n=n).select(ROW_ID, *OUT_OF_RANGE.keys())
+
+
+def planted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import inject_bad_categories
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_bad_categories(clean, 42, n=n).select(ROW_ID, "device_name", "storage_tier", "soc_model")
+
+
+def planted_bad_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import inject_bad_timestamps
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_bad_timestamps(clean, 42, n=n).select(ROW_ID, TS)
+
+
+def planted_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import inject_duplicates
+
+    clean, n = _clean_with_count(spark, data_dir)
+    return inject_duplicates(clean, 42, n=n).select(ROW_ID, "copy_of")
+
+
+def shuffled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import shuffle_rows
+
+    return shuffle_rows(clean_from(spark, data_dir), 42).select("old_record_id", ROW_ID)
+
+
+def corrupted_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.faults import corrupt_table
+
+    clean, _ = _clean_with_count(spark, data_dir)
+    return corrupt_table(clean, 42)
