@@ -65,9 +65,15 @@ def first_row_ids(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, row_id: str
     return df.groupBy(*keys).agg(F.min(row_id).alias(row_id)).select(row_id)
 
 
-def dedupe_keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, row_id: str = ROW_ID) -> DataFrame:
-    """Keep the first landed row of each key, whatever its other fields hold."""
-    return df.join(first_row_ids(df, keys, row_id), row_id, "left_semi")
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, row_id: str = ROW_ID, unique_ids: bool = True) -> DataFrame:
+    """Keep the first landed row of each key, whatever its other fields hold.
+
+    With ``unique_ids=False`` (a feed where whole rows repeat under one id), one
+    of the identical copies is kept; the semi-join output is already partitioned
+    by the id, so this adds no shuffle.
+    """
+    kept = df.join(first_row_ids(df, keys, row_id), row_id, "left_semi")
+    return kept if unique_ids else kept.dropDuplicates([row_id])
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = (TS, LATENCY)) -> DataFrame:
@@ -98,14 +104,14 @@ def fill_unknown(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, label
     )
 
 
-def clean_telemetry(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def clean_telemetry(raw: DataFrame, keep: Sequence[str] | None = None, unique_ids: bool = True) -> DataFrame:
     """The cleaned, typed telemetry table: record_id and the twenty telemetry columns.
 
     ``keep`` names extra landing columns to carry along (e.g. ``source_file``).
     """
     _require(raw, [ROW_ID, TS, LATENCY, *KEY_COLUMNS])
     parsed = coerce(raw)
-    cleaned = fill_unknown(clamp_ranges(drop_incomplete(dedupe_keep_first(parsed))))
+    cleaned = fill_unknown(clamp_ranges(drop_incomplete(dedupe_keep_first(parsed, unique_ids=unique_ids))))
     cols = [c for c in CLEAN_COLUMNS if c in cleaned.columns] + list(keep or ())
     return cleaned.select(*cols)
 

@@ -536,3 +536,60 @@ def corrupted_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     clean, _ = _clean_with_count(spark, data_dir)
     return corrupt_table(clean, 42)
+
+
+# ------------------------------------------------------------------ jobs that write outputs
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema and marts into a fresh output folder; rows per written table."""
+    from ..sources.publish import fresh_output_dir
+    from .jobs import publish_star_schema
+
+    return publish_star_schema(scored_from(spark, data_dir), fresh_output_dir(spark, "star-schema"))
+
+
+def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch quality job over the landing table; rows passed on per stage."""
+    from ..sources.publish import fresh_output_dir
+    from ..sources.tables import RAW, table_path
+    from .jobs import batch_quality_run
+
+    return batch_quality_run(spark, table_path(data_dir, RAW), fresh_output_dir(spark, "batch-run"))
+
+
+def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.publish import fresh_output_dir
+    from .jobs import analysis_run
+
+    return analysis_run(spark, data_dir, fresh_output_dir(spark, "analysis-run"))
+
+
+def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts, then rebuild the dashboard's chart tables from the published copies."""
+    from ..sources.publish import fresh_output_dir
+    from .jobs import dashboard_refresh, publish_star_schema
+
+    root = fresh_output_dir(spark, "dashboard")
+    publish_star_schema(scored_from(spark, data_dir), root)
+    return dashboard_refresh(spark, root)
+
+
+def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.publish import fresh_output_dir
+    from .jobs import profile_summary
+
+    out = fresh_output_dir(spark, "profile")
+    return profile_summary(spark, featured_from(spark, data_dir), f"{out}/profile_distribution")
+
+
+def legacy_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .jobs import legacy_feed_union
+
+    return legacy_feed_union(_raw(spark, data_dir), read_legacy(spark, data_dir))
+
+
+def legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.publish import fresh_output_dir
+    from .jobs import legacy_quality_run
+
+    utc(spark)
+    return legacy_quality_run(spark, read_legacy(spark, data_dir), fresh_output_dir(spark, "legacy-run"))
