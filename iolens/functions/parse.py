@@ -20,7 +20,7 @@ DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO-8601 date and time, T or one space between, optional 1-6 digit
 # fraction, optional Z or +HH:MM / -HH:MM offset.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def parse_double(c: ColumnLike) -> Column:
@@ -34,7 +34,7 @@ def parse_double(c: ColumnLike) -> Column:
 def parse_instant(c: ColumnLike) -> Column:
     """ISO text to a UTC timestamp; text without an offset is read as UTC."""
     text = col(c).cast("string")
-    with_zone = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    with_zone = F.when(text.rlike(OFFSET_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 

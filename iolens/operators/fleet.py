@@ -32,11 +32,13 @@ def _top_non_normal(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on keys where NULL equals NULL; the right side's keys are renamed first so none is ambiguous."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(right, cond, how).drop(*[right[k] for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def device_group_of(df: DataFrame, models: DataFrame, name_col: str = "device_name") -> DataFrame:
