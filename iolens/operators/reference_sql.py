@@ -243,9 +243,9 @@ DQ_COERCION_REPORT = " UNION ALL ".join(
 )
 
 DQ_RANGE_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count_if("
+    f"SELECT '{c}' AS column_name, count_if(COALESCE("
     + " OR ".join(([f"{c} < {lo}"] if lo is not None else []) + ([f"{c} > {hi}"] if hi is not None else []))
-    + f") AS violations FROM ({PARSED})"
+    + f", false)) AS violations FROM ({PARSED})"
     for c, (lo, hi) in RANGE_RULES.items()
 )
 
@@ -269,7 +269,7 @@ FROM ({PARSED})
 """
 
 DQ_NEAR_DUPLICATES = f"""
-SELECT count_if(gap > 0 AND gap <= 5000000) AS near_duplicates FROM (
+SELECT count_if(COALESCE(gap > 0 AND gap <= 5000000, false)) AS near_duplicates FROM (
   SELECT epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY device_id ORDER BY event_ts, record_id) AS gap
   FROM ({PARSED}) WHERE device_id IS NOT NULL AND event_ts IS NOT NULL
 )
@@ -277,8 +277,8 @@ SELECT count_if(gap > 0 AND gap <= 5000000) AS near_duplicates FROM (
 
 DQ_TIMESTAMP_CHECKS = f"""
 SELECT {_round("100.0 * count(event_ts) / count(*)", 2)} AS parsed_pct,
-  count_if(event_ts > TIMESTAMP '2027-01-01 00:00:00') AS future_ts,
-  count_if(event_ts < TIMESTAMP '2000-01-01 00:00:00') AS old_ts
+  count_if(COALESCE(event_ts > TIMESTAMP '2027-01-01 00:00:00', false)) AS future_ts,
+  count_if(COALESCE(event_ts < TIMESTAMP '2000-01-01 00:00:00', false)) AS old_ts
 FROM ({PARSED})
 """
 
@@ -289,7 +289,7 @@ WITH p AS (
   FROM ({PARSED})
 )
 SELECT arrival_date, count(*) AS rows, count(event_ts) AS parsed_rows,
-  count_if(lag > 7200000000) AS late_rows, count_if(lag < -300000000) AS early_rows,
+  count_if(COALESCE(lag > 7200000000, false)) AS late_rows, count_if(COALESCE(lag < -300000000, false)) AS early_rows,
   CAST(trunc(max(CASE WHEN event_ts IS NOT NULL AND lag >= -300000000 THEN lag END) / 1000000.0) AS BIGINT) AS max_lag_seconds
 FROM p GROUP BY arrival_date
 """
