@@ -23,12 +23,19 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
+def decimal_literal_value(c: ColumnLike) -> Column:
+    """Text to double when the whole text is a decimal literal; may still be infinite (1e999)."""
+    text = col(c).cast("string")
+    return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
+
+
 def parse_double(c: ColumnLike) -> Column:
-    """Text to double; NULL unless the whole text is a finite decimal literal."""
-    c = col(c)
-    text = c.cast("string")
-    parsed = F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
-    return finite_or_null(parsed)
+    """Text to double; NULL unless the whole text is a finite decimal literal.
+
+    For whole tables prefer :func:`coerce_numeric`, which evaluates the parse
+    once per value instead of once per reference.
+    """
+    return finite_or_null(decimal_literal_value(c))
 
 
 def parse_instant(c: ColumnLike) -> Column:

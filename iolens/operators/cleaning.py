@@ -29,7 +29,8 @@ from ..config import (
     TELEMETRY_COLUMNS,
     TS,
 )
-from ..functions.parse import as_double, as_instant
+from ..functions.exprs import finite_or_null
+from ..functions.parse import as_double, as_instant, decimal_literal_value
 
 CLEAN_COLUMNS = (ROW_ID, *TELEMETRY_COLUMNS)
 
@@ -41,9 +42,16 @@ def _require(df: DataFrame, columns: Sequence[str]) -> None:
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Parse the numeric fields that are present to double; bad text becomes NULL."""
+    """Parse the numeric fields that are present to double; bad text becomes NULL.
+
+    Text is parsed in one projection and checked for finiteness in the next, so
+    the optimizer keeps the (regex and cast) parse evaluated once per value.
+    """
     types = dict(df.dtypes)
-    return df.withColumns({c: as_double(c, types[c]) for c in columns if c in types})
+    text = [c for c in columns if types.get(c) == "string"]
+    typed = [c for c in columns if c in types and types[c] != "string"]
+    parsed = df.withColumns({c: decimal_literal_value(c) for c in text})
+    return parsed.withColumns({**{c: finite_or_null(c) for c in text}, **{c: as_double(c, types[c]) for c in typed}})
 
 
 def coerce_timestamp(df: DataFrame, column: str = TS) -> DataFrame:

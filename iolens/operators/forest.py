@@ -3,8 +3,9 @@
 * Imputation: NULL features take the exact median of the table being scored
   (sorted with the range-partitioned numbering, never one task per column).
 * Sampling: a pool of ``n_trees * sample_size`` rows with the smallest seeded
-  hash (a distributed top-k), then each tree takes ``sample_size`` pool rows by
-  its own hash. Every tree therefore sees a uniform random subset of the table.
+  hash (a distributed top-k), then each tree takes ``sample_size`` consecutive
+  rows of that random order (wrapping round on small tables). Every tree
+  therefore sees a uniform random subset of the table.
 * Growing: ``groupBy("tree").applyInPandas`` grows one tree per task from at
   most ``sample_size`` rows: a random non-constant feature, a uniform split
   between its minimum and maximum, depth at most ceil(log2(sample_size)).
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DETECTOR_FEATURES, ROW_ID, ForestParams
@@ -165,35 +166,46 @@ class IsolationForestModel:
         return scored.withColumn("if_anomaly", flag(F.col("anomaly_score") > F.lit(self.cutoff)))
 
 
+def tree_samples(pool: DataFrame, n_trees: int, sample_size: int, features: list[str]) -> tuple[DataFrame, int]:
+    """Rows of each tree's training sample: ``tree`` and the features as ``f0..fk``.
+
+    The pool (at most ``n_trees * sample_size`` rows, already in seeded-hash
+    order) is numbered 0..P-1; tree ``t`` takes the ``sample_size`` rows starting
+    at position ``t * sample_size`` (wrapping round). When the pool is full the
+    trees get disjoint samples; on a small table they overlap. Either way every
+    tree's sample is a uniform random subset, and no per-tree sort is needed.
+    """
+    pool_rows = pool.count()
+    psi = min(sample_size, pool_rows)
+    # The pool is bounded by n_trees * sample_size rows, so one ordered pass over it is cheap.
+    ranked = pool.withColumn("_rank", F.row_number().over(Window.orderBy("_h", ROW_ID)) - F.lit(1))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: ((F.col("_rank") - t * F.lit(psi)) % F.lit(pool_rows) + F.lit(pool_rows)) % F.lit(pool_rows) < F.lit(psi))
+    exploded = ranked.withColumn("_t", F.explode(trees))
+    return exploded.select(F.col("_t").cast("int").alias("tree"), *[F.col(f).alias(f"f{i}") for i, f in enumerate(features)]), psi
+
+
 def fit_forest(featured: DataFrame, params: ForestParams = ForestParams()) -> tuple[IsolationForestModel, DataFrame]:
-    """Train on ``featured`` and score it. Returns the model and record_id with the score columns."""
-    medians = feature_medians(featured, params.features)
+    """Train on ``featured`` and score it. Returns the model and record_id with the score columns.
+
+    The narrow feature table is checkpointed once; the medians, the training
+    pool and the scoring pass all read that copy.
+    """
+    present = [f for f in params.features if f in featured.columns]
+    narrow = materialize(featured.select(ROW_ID, *present))
+    medians = feature_medians(narrow, present)
     feats = [f for f, m in medians.items() if m is not None]
     if not feats:
         raise ValueError("no detector feature has any value")
-    imputed = median_impute(featured.select(ROW_ID, *feats), feats, {f: medians[f] for f in feats})
-    pool_size = params.n_trees * params.sample_size
-    pool = (
-        imputed.withColumn("_h", seeded_hash(params.seed, ROW_ID))
-        .orderBy("_h", ROW_ID)
-        .limit(pool_size)
+    imputed = median_impute(narrow.select(ROW_ID, *feats), feats, {f: medians[f] for f in feats})
+    pool = materialize(
+        imputed.withColumn("_h", seeded_hash(params.seed, ROW_ID)).orderBy("_h", ROW_ID).limit(params.n_trees * params.sample_size)
     )
-    pool = materialize(pool)
-    pool_rows = pool.count()
-    psi = min(params.sample_size, pool_rows)
-    trees = featured.sparkSession.range(params.n_trees).select(F.col("id").cast("int").alias("tree"))
-    picks = pool.crossJoin(F.broadcast(trees)).withColumn("_th", seeded_hash(params.seed, "tree", ROW_ID))
-    from pyspark.sql import Window
-
-    ranked = picks.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_th", ROW_ID)))
-    sample = ranked.where(F.col("_r") <= psi).select("tree", *[F.col(f).alias(f"f{i}") for i, f in enumerate(feats)])
+    sample, psi = tree_samples(pool, params.n_trees, params.sample_size, feats)
     nodes = sample.groupBy("tree").applyInPandas(_grow_trees(len(feats), psi, params.seed), NODE_SCHEMA)
     # Bounded by n_trees * (2 * sample_size - 1) rows.
     node_pdf = nodes.toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
     model = IsolationForestModel(features=feats, nodes=node_pdf, sample_size=psi)
-    scores = materialize(
-        imputed.select(ROW_ID, *feats).withColumn("anomaly_score", model.score_column()).select(ROW_ID, "anomaly_score")
-    )
+    scores = materialize(imputed.withColumn("anomaly_score", model.score_column()).select(ROW_ID, "anomaly_score"))
     cut = exact_quantiles(
         scores.select(F.lit("s").alias("k"), F.col("anomaly_score").alias("value")),
         {"q": 1.0 - params.contamination},

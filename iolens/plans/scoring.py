@@ -19,6 +19,7 @@ from ..operators.cleaning import clean_telemetry
 from ..operators.detectors import root_cause_label, rule_anomaly, zscore_detect
 from ..operators.features import build_features
 from ..operators.forest import fit_forest
+from ..session import materialize
 from ..sources.tables import read_raw
 
 SCORED_COLUMNS = (
@@ -98,6 +99,9 @@ def standin_forest(df: DataFrame) -> DataFrame:
 
 def detect(featured: DataFrame, forest: str = "standin", forest_params: ForestParams = ForestParams(), zscore_threshold: float = 3.0) -> DataFrame:
     """Both detectors and ``detected_anomaly`` (either flag)."""
+    if forest == "train":
+        # Fitting reads the table several times; read one written copy instead of recomputing it.
+        featured = materialize(featured)
     z = zscore_detect(featured, DETECTOR_FEATURES, zscore_threshold)
     if forest == "train":
         _, scores = fit_forest(featured, forest_params)
