@@ -115,9 +115,15 @@ def zscore_detect(
     return out.drop(*[c for c in m.columns])
 
 
-def column_zscores(df: DataFrame, columns: Sequence[str] = ZSCORE_COLUMNS, threshold: float = 3.0) -> DataFrame:
-    """Signed ``z_<col>`` per column and ``zscore_anomaly`` when any |z| exceeds the threshold."""
-    m = fit_moments(df, columns)
+def column_zscores(
+    df: DataFrame, columns: Sequence[str] = ZSCORE_COLUMNS, threshold: float = 3.0, moments: DataFrame | None = None
+) -> DataFrame:
+    """Signed ``z_<col>`` per column and ``zscore_anomaly`` when any |z| exceeds the threshold.
+
+    Fits on ``df`` itself unless fitted ``moments`` (from :func:`fit_moments`) are given,
+    which is how a stream applies statistics fitted on a whole table.
+    """
+    m = moments if moments is not None else fit_moments(df, columns)
     joined = _with_moments(df, m)
     joined = joined.withColumns({f"z_{c}": _z(c) for c in columns})
     zs = [F.abs(F.col(f"z_{c}")) for c in columns]
@@ -125,9 +131,9 @@ def column_zscores(df: DataFrame, columns: Sequence[str] = ZSCORE_COLUMNS, thres
     return joined.withColumn("zscore_anomaly", flag(biggest > F.lit(threshold))).drop(*m.columns)
 
 
-def rule_anomaly(df: DataFrame, t: RuleThresholds = RuleThresholds()) -> DataFrame:
+def rule_anomaly(df: DataFrame, t: RuleThresholds = RuleThresholds(), moments: DataFrame | None = None) -> DataFrame:
     """All seven rule and z-score flags and ``is_anomaly``, their OR."""
-    out = compound_rules(column_zscores(threshold_rules(df, t), threshold=t.zscore), t)
+    out = compound_rules(column_zscores(threshold_rules(df, t), threshold=t.zscore, moments=moments), t)
     return out.withColumn("is_anomaly", any_true([F.col(c) for c in RULE_FLAGS]))
 
 
