@@ -83,7 +83,13 @@ def featured_table(clean: DataFrame, params: RollingParams = RollingParams(), bl
 
 
 def featured_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_table(clean_from(spark, data_dir))
+    """The featured table of a data folder, written once.
+
+    The cleaned rows feed the range sort, its sampling pass and the join back
+    of the rolling columns, and the featured rows feed both z-score fits and
+    the scoring pass; each is checkpointed once instead of recomputed per use.
+    """
+    return materialize(featured_table(materialize(clean_from(spark, data_dir))))
 
 
 def labelled(featured: DataFrame) -> DataFrame:

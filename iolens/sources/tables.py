@@ -25,14 +25,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, key: str = "record_id") -> DataFrame:
+    """Use every core on a scan that yields fewer splits than the session has cores.
+
+    A large table already arrives in many splits and is returned unchanged; a
+    table stored as one row group would otherwise be parsed by a single task.
+    Hashing on the row id keeps the spread deterministic across retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed telemetry lines: every telemetry field as text plus landing identity."""
-    return read_table(spark, data_dir, RAW)
+    return spread(read_table(spark, data_dir, RAW))
 
 
 def read_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed of older collectors (no cpu, memory or io wait)."""
-    return read_table(spark, data_dir, LEGACY)
+    return spread(read_table(spark, data_dir, LEGACY))
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
