@@ -716,3 +716,59 @@ SELECT CASE WHEN greatest(latency_write_p99_ms, 0) > 80 THEN 'suspicious_unknown
   {_round("avg(CASE WHEN greatest(latency_write_p99_ms, 0) > 80 THEN 0.25 ELSE 0.0 END)", 3)} AS mean_confidence
 FROM c GROUP BY 1
 """
+
+_EXPECTED = ", ".join(f"('{c}')" for c in TELEMETRY_COLUMNS)
+DQ_SCHEMA_DIFF = f"""
+WITH expected(column_name) AS (VALUES {_EXPECTED}),
+present AS (
+  SELECT table_name, column_name FROM information_schema.columns
+  WHERE table_name IN ('telemetry_raw', 'telemetry_legacy') AND column_name NOT IN ('record_id', 'source_file', 'ingested_at')
+),
+t AS (SELECT DISTINCT table_name FROM present)
+SELECT t.table_name, e.column_name, 'missing' AS status FROM t CROSS JOIN expected e
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.table_name = t.table_name AND p.column_name = e.column_name)
+UNION ALL
+SELECT table_name, column_name, 'extra' FROM present WHERE column_name NOT IN (SELECT column_name FROM expected)
+"""
+
+STAR_SCHEMA_PUBLISH = f"""
+SELECT 'enriched' AS table_name, count(*) AS rows_written FROM ({SCORED_TELEMETRY}) UNION ALL
+SELECT 'fact_device_metrics', count(*) FROM ({FACT_DEVICE_METRICS}) UNION ALL
+SELECT 'dim_device', count(*) FROM ({DIM_DEVICE}) UNION ALL
+SELECT 'dim_time', count(*) FROM ({DIM_TIME}) UNION ALL
+SELECT 'mart_device_overview', count(*) FROM ({MART_DEVICE_OVERVIEW}) UNION ALL
+SELECT 'mart_anomaly_timeline', count(*) FROM ({MART_ANOMALY_TIMELINE}) UNION ALL
+SELECT 'mart_root_cause', count(*) FROM ({MART_ROOT_CAUSE})
+"""
+
+BATCH_QUALITY_RUN = f"""
+WITH n AS (SELECT count(*) AS n FROM telemetry_raw), c AS (SELECT count(*) AS c FROM ({CLEAN_TELEMETRY}))
+SELECT 'read_data' AS stage, n AS rows_out FROM n UNION ALL
+SELECT 'validate_data', n FROM n UNION ALL
+SELECT 'clean_data', c FROM c UNION ALL
+SELECT 'feature_engineering', c FROM c UNION ALL
+SELECT 'anomaly_detection', c FROM c UNION ALL
+SELECT 'root_cause', c FROM c
+"""
+
+DASHBOARD_REFRESH = " UNION ALL ".join(
+    f"SELECT '{name}' AS chart, count(*) AS rows FROM ({sql})"
+    for name, sql in (
+        ("device_anomaly_rate", DEVICE_ANOMALY_RATE),
+        ("device_latency_vs_iops", DEVICE_LATENCY_VS_IOPS),
+        ("soc_breakdown", SOC_BREAKDOWN),
+        ("storage_tier_breakdown", STORAGE_TIER_BREAKDOWN),
+        ("detector_timeline", DETECTOR_TIMELINE),
+        ("score_box_by_hour", SCORE_BOX_BY_HOUR),
+        ("root_cause_breakdown", ROOT_CAUSE_BREAKDOWN),
+        ("score_box_by_cause", SCORE_BOX_BY_CAUSE),
+        ("flag_heatmap", FLAG_HEATMAP),
+    )
+)
+
+PROFILE_REPORT = f"""
+SELECT 'distribution' AS section, count(*) AS rows FROM ({PROFILE_DISTRIBUTION}) UNION ALL
+SELECT 'skew', count(*) FROM ({PROFILE_SKEW}) UNION ALL
+SELECT 'correlation', count(*) FROM ({PROFILE_CORRELATION}) UNION ALL
+SELECT 'groups', count(*) FROM ({PROFILE_GROUPS})
+"""
