@@ -261,6 +261,22 @@ def dq_score_by_file(raw: DataFrame, by: str = "source_file") -> DataFrame:
     return counts.select(by, "rows", *[v.alias(k) for k, v in score_columns().items()])
 
 
+COLLECTOR_PATTERN = r"(collector-[^/]+)"
+
+
+def dq_score_by_collector(raw: DataFrame) -> DataFrame:
+    """The quality score of each collector, named in the landing path (``.../collector-7/...``).
+
+    Lines whose path names no collector form the group ``unknown``. Duplicates
+    count within a collector only.
+    """
+    named = raw.withColumn(
+        "collector", F.coalesce(F.nullif(F.regexp_extract("source_file", COLLECTOR_PATTERN, 1), F.lit("")), F.lit("unknown"))
+    )
+    counts = quality_counts(named, ["collector"])
+    return counts.select("collector", "rows", *[v.alias(k) for k, v in score_columns().items()]).orderBy("overall_dq_score", "collector")
+
+
 @dataclass
 class QualityReport:
     """All validation outputs; each is a small DataFrame except the parsed table."""

@@ -655,6 +655,12 @@ SELECT 'uniqueness', {_round("uniqueness", 2)} FROM s UNION ALL
 SELECT 'consistency', {_round("consistency", 2)} FROM s UNION ALL
 SELECT 'overall_dq_score', {_round("(completeness + validity + uniqueness + consistency) / 4", 2)} FROM s
 """
+DQ_SCORE_BY_COLLECTOR = f"""
+SELECT collector, n AS rows, {_round("completeness", 2)} AS completeness, {_round("validity", 2)} AS validity,
+  {_round("uniqueness", 2)} AS uniqueness, {_round("consistency", 2)} AS consistency,
+  {_round("(completeness + validity + uniqueness + consistency) / 4", 2)} AS overall_dq_score
+FROM ({_score_counts("collector").replace(f"FROM ({PARSED})", f"FROM (SELECT *, COALESCE(NULLIF(regexp_extract(source_file, '(collector-[^/]+)', 1), ''), 'unknown') AS collector FROM ({PARSED}))")})
+"""
 DQ_SCORE_BY_FILE = f"""
 SELECT source_file, n AS rows, {_round("completeness", 2)} AS completeness, {_round("validity", 2)} AS validity,
   {_round("uniqueness", 2)} AS uniqueness, {_round("consistency", 2)} AS consistency,

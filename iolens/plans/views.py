@@ -317,6 +317,10 @@ def quality_score_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dq_score_by_file(_raw(spark, data_dir))
 
 
+def quality_score_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_score_by_collector(_raw(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation result as (check, subject, value) rows."""
     return Q.dq_report(_raw(spark, data_dir)).long_view()
