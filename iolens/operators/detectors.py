@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..config import (
     DETECTOR_FEATURES,
     LATENCY,
-    ROW_ID,
     ZSCORE_COLUMNS,
     RootCauseThresholds,
     RuleThresholds,

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import CATEGORY_COLUMNS, NUMERIC_COLUMNS, ROW_ID, TELEMETRY_COLUMNS, TS
+from ..config import NUMERIC_COLUMNS, ROW_ID, TELEMETRY_COLUMNS, TS
 from ..functions.exprs import seeded_hash, uniform_between
 from .ordered import POS, number_rows
 

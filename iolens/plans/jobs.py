@@ -34,7 +34,7 @@ from ..operators.features import build_features
 from ..session import materialize
 from ..sources.landing import read_landed
 from ..sources.publish import publish, read_published
-from .scoring import SCORED_COLUMNS, detect, scored_table, utc
+from .scoring import SCORED_COLUMNS, detect, utc
 
 STAR_TABLES = (
     "enriched",
@@ -226,6 +226,3 @@ def profile_summary(spark: SparkSession, featured: DataFrame, output_path: str)
     ]
     return _counts_frame(spark, rows, "section string, rows long")
 
-
-def scored_for_publish(featured: DataFrame, forest: str = "standin") -> DataFrame:
-    return scored_table(featured, forest)

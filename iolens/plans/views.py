@@ -8,7 +8,6 @@ the caller acts on the returned DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import CLAMP_RULES, LATENCY, NUMERIC_COLUMNS, ROW_ID, TS, RollingParams
 from ..operators import cleaning as C
@@ -18,7 +17,7 @@ from ..operators import features as FE
 from ..operators import marts as M
 from ..operators import profiling as P
 from ..operators import quality as Q
-from ..operators.forest import feature_medians, fit_forest, median_impute
+from ..operators.forest import fit_forest, median_impute
 from ..sources.tables import read_legacy, read_raw
 from .scoring import clean_from, detect, featured_from, labelled, scored_from, utc
 
@@ -397,18 +396,6 @@ def spike_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.flag_heatmap(scored_from(spark, data_dir))
 
 
-def featured_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The featured table with rule flags and root-cause labels."""
-    return labelled(featured_from(spark, data_dir))
-
-
-def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.coerce(_raw(spark, data_dir))
-
-
-def total_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
 
 # ------------------------------------------------------------------ fleet, runs and fault log
 def device_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
