@@ -33,22 +33,15 @@ DEFAULT_BLOCK_ROWS = 1 << 17
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    """Range partitions for the sort: enough that each holds about one advisory partition size.
+    """Range partitions for the sort: the caller's count, else the session's shuffle partitions.
 
-    The size comes from the optimizer's estimate of the (narrow) input, so no
-    job runs to find it; the session's shuffle partition count is the floor.
+    A cluster sizes ``spark.sql.shuffle.partitions`` for its data volume. The
+    optimizer's size estimate is not used: over joined or derived plans it can
+    exceed the real size by orders of magnitude and explode the task count.
     """
     if num_partitions:
         return int(num_partitions)
-    conf = df.sparkSession.conf
-    floor = max(1, int(conf.get("spark.sql.shuffle.partitions")))
-    jvm = df.sparkSession._jvm
-    advisory = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(advisory)))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= 0 or size >= 1 << 60:
-        return floor
-    return max(floor, -(-size // max(target, 1)))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def number_rows(
