@@ -177,7 +177,8 @@ def score_quality(docs: DataFrame, model: QualityModel, least_score: float = LEA
         features, w = featurizer(), shared.value
         for batch in batches:
             totals = [float(features(text) @ w[:-1] + w[-1]) if text and text.strip() else -np.inf for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(totals, -700, 30)))})
+            with np.errstate(over="ignore"):
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.array(totals, dtype=float)))})
 
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= least_score).cast("int"))
