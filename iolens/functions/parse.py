@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from .exprs import ColumnLike, col, finite_or_null
 
 # A finite decimal literal: sign, digits with optional fraction or a fraction
-# alone, optional exponent; nothing else.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# alone, optional exponent; nothing else, not even a line end (\z, not $).
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 date and time, T or one space between, optional 1-6 digit
 # fraction, optional Z or +HH:MM / -HH:MM offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def decimal_literal_value(c: ColumnLike) -> Column:

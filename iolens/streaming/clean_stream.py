@@ -16,6 +16,8 @@ merge reads only that span of the decided-key table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,11 +56,16 @@ def start_stream_clean(
     table_root: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Start (or resume) cleaning ``source`` into the cleaned table under ``table_root``."""
+    """Start (or resume) cleaning ``source`` into the cleaned table under ``table_root``.
+
+    Spark numbers batches from 0 for every checkpoint, so a batch is known by its checkpoint
+    and its number: a resumed stream skips what it committed, and another stream adds its rows.
+    """
     table = KeyedCleanTable(spark, table_root)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id=f"{batch_id:020d}", quarantine=quarantine_split)
+        table.merge(batch, batch_id=f"{stream}-{batch_id:020d}", quarantine=quarantine_split)
 
     return (
         source.writeStream.foreachBatch(merge_batch)
