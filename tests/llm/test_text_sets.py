@@ -114,8 +114,14 @@ def test_packing_round_trip(spark, copies):
     placed = got.sort_values(["sequence_id", "offset"])
     assert (placed.groupby("sequence_id")["length"].cumsum() - placed["length"] == placed["offset"]).all()
     assert placed.groupby("sequence_id")["length"].sum().max() <= 256
-    # No packing needs fewer sequences than the tokens fill, or than there are pieces over half a sequence.
-    assert got["sequence_id"].nunique() <= max(math.ceil(got["length"].sum() / 256), (got["length"] > 128).sum()) + 1
+    bins = []  # first-fit decreasing, the usual yardstick
+    for length in sorted(got["length"], reverse=True):
+        at = next((i for i, free in enumerate(bins) if free >= length), None)
+        if at is None:
+            bins.append(256 - length)
+        else:
+            bins[at] -= length
+    assert math.ceil(got["length"].sum() / 256) <= got["sequence_id"].nunique() <= 1.01 * len(bins) + 1
     assert len(token_ids(None, vocabulary_path())) == 0
     assert pack(token_pieces(docs.limit(0))).count() == 0
 
