@@ -17,7 +17,7 @@ from ..config import DETECTOR_FEATURES, LATENCY, ROW_ID, ForestParams, RollingPa
 from ..functions.exprs import flag
 from ..operators.cleaning import clean_telemetry
 from ..operators.detectors import root_cause_label, rule_anomaly, zscore_detect
-from ..operators.features import build_features
+from ..operators.features import build_features, row_features
 from ..operators.forest import fit_forest
 from ..session import materialize
 from ..sources.tables import read_raw
@@ -77,6 +77,14 @@ def clean_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_telemetry(read_raw(spark, data_dir))
 
 
+def row_features_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean telemetry with the row-wise features of a data folder, for results without rolling columns.
+
+    Nothing is written on the way, so Spark reads and computes only the columns a result uses.
+    """
+    return row_features(clean_from(spark, data_dir))
+
+
 def featured_table(clean: DataFrame, params: RollingParams = RollingParams(), block_rows: int | None = None) -> DataFrame:
     """Clean telemetry with the twelve features and the time-series columns."""
     return build_features(clean, params, trend=True, block_rows=block_rows)

@@ -19,7 +19,7 @@ from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators.forest import fit_forest, median_impute
 from ..sources.tables import read_legacy, read_raw
-from .scoring import clean_from, detect, featured_from, labelled, scored_from, utc
+from .scoring import clean_from, detect, featured_from, labelled, row_features_from, scored_from, utc
 
 FEATURE_TABLE_COLUMNS = (ROW_ID, *FE.FEATURE_ORDER)
 
@@ -183,7 +183,7 @@ def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.threshold_rules(featured_from(spark, data_dir)).select(
+    return A.threshold_rules(row_features_from(spark, data_dir)).select(
         ROW_ID, "rule_high_write_latency", "rule_high_cpu", "rule_io_contention"
     )
 
@@ -191,22 +191,22 @@ def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..config import ZSCORE_COLUMNS
 
-    out = A.column_zscores(featured_from(spark, data_dir))
+    out = A.column_zscores(row_features_from(spark, data_dir))
     return out.select(ROW_ID, *[f"z_{c}" for c in ZSCORE_COLUMNS], "zscore_anomaly")
 
 
 def compound_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.compound_rules(featured_from(spark, data_dir)).select(
+    return A.compound_rules(row_features_from(spark, data_dir)).select(
         ROW_ID, "disk_issue", "compute_issue", "suspicious_low_signal_high_latency"
     )
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rule_anomaly(featured_from(spark, data_dir)).select(ROW_ID, "is_anomaly")
+    return A.rule_anomaly(row_features_from(spark, data_dir)).select(ROW_ID, "is_anomaly")
 
 
 def rule_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rule_anomaly_rate(A.rule_anomaly(featured_from(spark, data_dir)))
+    return A.rule_anomaly_rate(A.rule_anomaly(row_features_from(spark, data_dir)))
 
 
 def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,24 +215,24 @@ def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ root cause
 def root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.root_cause_label(featured_from(spark, data_dir)).select(ROW_ID, "root_cause_label", "confidence_score")
+    return A.root_cause_label(row_features_from(spark, data_dir)).select(ROW_ID, "root_cause_label", "confidence_score")
 
 
 def root_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.root_cause_summary(A.root_cause_label(featured_from(spark, data_dir)))
+    return A.root_cause_summary(A.root_cause_label(row_features_from(spark, data_dir)))
 
 
 def coarse_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.coarse_root_cause(featured_from(spark, data_dir)).select(ROW_ID, "root_cause")
+    return A.coarse_root_cause(row_features_from(spark, data_dir)).select(ROW_ID, "root_cause")
 
 
 def cause_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = A.coarse_root_cause(labelled(featured_from(spark, data_dir)))
+    df = A.coarse_root_cause(labelled(row_features_from(spark, data_dir)))
     return P.value_counts(df, ["root_cause_label", "root_cause"])
 
 
 def confidence_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = A.root_cause_label(featured_from(spark, data_dir))
+    df = A.root_cause_label(row_features_from(spark, data_dir))
     return P.describe_column(df, "confidence_score", "root_cause_label")
 
 
@@ -250,15 +250,15 @@ def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_correlation(featured_from(spark, data_dir))
+    return P.profile_correlation(row_features_from(spark, data_dir))
 
 
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_groups(featured_from(spark, data_dir))
+    return P.profile_groups(row_features_from(spark, data_dir))
 
 
 def top_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_top_groups(P.profile_groups(featured_from(spark, data_dir)))
+    return P.profile_top_groups(P.profile_groups(row_features_from(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ quality
@@ -402,14 +402,14 @@ def device_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.fleet import anomaly_rate_by_device_group
     from ..sources.tables import read_models
 
-    return anomaly_rate_by_device_group(labelled(featured_from(spark, data_dir)), read_models(spark, data_dir))
+    return anomaly_rate_by_device_group(labelled(row_features_from(spark, data_dir)), read_models(spark, data_dir))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.fleet import run_health_summary
     from ..sources.tables import read_runs
 
-    return run_health_summary(labelled(featured_from(spark, data_dir)), read_runs(spark, data_dir))
+    return run_health_summary(labelled(row_features_from(spark, data_dir)), read_runs(spark, data_dir))
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +421,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.fleet import device_daily_health
 
-    return device_daily_health(labelled(featured_from(spark, data_dir)))
+    return device_daily_health(labelled(row_features_from(spark, data_dir)))
 
 
 def _with_scenario(spark: SparkSession, data_dir: str, frame: DataFrame) -> DataFrame:
@@ -455,7 +455,7 @@ def firmware_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.fleet import anomaly_rate_by_firmware
     from ..sources.tables import read_runs
 
-    return anomaly_rate_by_firmware(labelled(featured_from(spark, data_dir)), read_runs(spark, data_dir))
+    return anomaly_rate_by_firmware(labelled(row_features_from(spark, data_dir)), read_runs(spark, data_dir))
 
 
 # ------------------------------------------------------------------ dirty test copies

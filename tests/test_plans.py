@@ -23,3 +23,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(V.category_violations(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line][0]
     assert "soc_model" in scan and "latency_write_p99_ms" not in scan
+
+
+def test_rule_results_start_from_the_cleaned_table(spark, small_dir):
+    views = (V.threshold_flags, V.compound_flags, V.rule_flags, V.rule_rate, V.root_causes, V.root_cause_counts, V.coarse_causes)
+    for view in (*views, V.device_group_rates, V.run_health, V.device_daily, V.firmware_rates):
+        plan = _plan(view(spark, small_dir))
+        assert "ExistingRDD" not in plan, view.__name__  # a checkpoint would hide unused columns from the scan
+        assert "host_writes_mb" not in plan, view.__name__
