@@ -1,7 +1,7 @@
 """Token ids of a byte-level BPE vocabulary file.
 
 The merge ranks are read from the file itself: in such a vocabulary the id of a piece
-is its rank. Special tokens count as ordinary text.
+is its rank. Where a text holds the name of a special token, it becomes that one token.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The encoding of a vocabulary file, loaded once per worker process."""
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
-    special = {token["content"] for token in described["added_tokens"]}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
     signs = _byte_of_sign()
     ranks = {bytes(signs[c] for c in piece): i for piece, i in described["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: str | None, path: str) -> np.ndarray:
     """The ids of a text as unsigned 32-bit numbers; a null text has none."""
-    return np.array(load_encoding(path).encode_ordinary(text or ""), dtype="<u4")
+    return np.array(load_encoding(path).encode(text or "", allowed_special="all"), dtype="<u4")
 
 
 def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

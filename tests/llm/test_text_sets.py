@@ -102,7 +102,6 @@ def test_packing_round_trip(spark, copies):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     texts = copies + [(1000, "word é  \n\n <|endoftext|> 12's " * 700)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id long, text string, offset int")
     got = pack(token_pieces(docs, capacity=256, with_ids=True), capacity=256).toPandas()
