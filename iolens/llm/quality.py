@@ -115,13 +115,13 @@ def featurizer() -> Callable[[str | None], np.ndarray]:
 
 def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 400, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
     """Weights (bias last) of a logistic scorer trained on chances instead of hard labels; both sides weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
     weight = good / max(good.sum(), 1e-9) + (1 - good) / max((1 - good).sum(), 1e-9)
     weight = (weight / weight.sum()).astype(x.dtype)
-    w, speed = np.zeros(x.shape[1], dtype=x.dtype), np.zeros(x.shape[1], dtype=x.dtype)
+    w, speed = np.zeros(x.shape[1] + 1, dtype=x.dtype), np.zeros(x.shape[1] + 1, dtype=x.dtype)
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        speed = 0.9 * speed - rate * (x.T @ (weight * (chance - good).astype(x.dtype)) + decay * w)
+        chance = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
+        pull = weight * (chance - good).astype(x.dtype)
+        speed = 0.9 * speed - rate * (np.append(pull @ x, pull.sum()) + decay * w)
         w = w + speed
     return w
 
@@ -159,11 +159,18 @@ def train_quality_model(docs: DataFrame, per_side: int = TRAINING_TEXTS_PER_SIDE
     def featurize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = featurizer()
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "votes": batch["votes"], "x": [features(text) for text in batch["text"]]})
-
-    sample = texts.join(drawn, "doc_id").mapInPandas(featurize, "doc_id long, votes array<int>, x array<float>").toPandas().sort_values("doc_id")
+            vectors = [features(text) for text in batch["text"]]
+            places = [np.flatnonzero(x) for x in vectors]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "votes": batch["votes"], "places": places, "values": [x[at] for x, at in zip(vectors, places)]})
+
+    # A text has few of the features, so only those it has travel to the driver.
+    schema = "doc_id long, votes array<int>, places array<int>, values array<float>"
+    sample = texts.join(drawn, "doc_id").mapInPandas(featurize, schema).toPandas().sort_values("doc_id")
+    x = np.zeros((len(sample), FEATURES), dtype=np.float32)
+    for row, places, values in zip(x, sample["places"], sample["values"]):
+        row[places] = values
     labels = np.array([patterns[tuple(v)] for v in sample["votes"]])
-    return QualityModel(patterns, fit_scorer(np.stack(sample["x"].to_numpy()), labels))
+    return QualityModel(patterns, fit_scorer(x, labels))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, least_score: float = LEAST_SCORE) -> DataFrame:
