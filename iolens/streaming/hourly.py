@@ -7,8 +7,9 @@ checkpoint. Every kept row's event time lies within two hours of its arrival
 and rows arrive in order, so a watermark of two hours (plus a margin) never
 drops a kept row, and an hour is final once the watermark passes its end.
 
-Each micro-batch's updated hours are merged into a small versioned target
-table; a batch already merged is skipped, so a restart replays nothing twice.
+Only final hours are published, and a published hour never changes: a batch run
+again after a stop finds its hours there and adds nothing. The last hours stay open
+until :func:`close_hours` is told that the input is complete.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ..functions.exprs import count_true, round_half_even
 from ..operators.detectors import fit_moments, rule_anomaly
 from ..operators.features import total_iops
 from ..operators.fleet import device_group_of
-from ..sources.publish import exists, publish, read_published, touch
+from ..sources.publish import publish, read_published
 
 WATERMARK = "2 hours 6 minutes"
 TARGET = "hourly_rule_counts"
@@ -46,6 +47,20 @@ def hourly_counts(kept_stream: DataFrame, models: DataFrame, moments: DataFrame)
     )
 
 
+def _publish_new_hours(counts: DataFrame, target_root: str) -> None:
+    """Add the hours of ``counts`` that the target doesn't have yet."""
+    published = _published_hours(counts.sparkSession, target_root)
+    new = counts.join(published.select("hour_start").distinct(), "hour_start", "left_anti")
+    publish(published.unionByName(new), target_root, TARGET)
+
+
+def _published_hours(spark: SparkSession, target_root: str) -> DataFrame:
+    try:
+        return read_published(spark, target_root, TARGET)
+    except FileNotFoundError:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+
+
 def start_hourly_counts(
     spark: SparkSession,
     kept_stream: DataFrame,
@@ -54,31 +69,30 @@ def start_hourly_counts(
     target_root: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Start (or resume) the hourly counter, merging updated hours into the target under ``target_root``."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{target_root}/_batches/{batch_id:020d}"
-        if exists(spark, marker):
-            return
-        try:
-            current = read_published(spark, target_root, TARGET, schema=batch.schema)
-        except FileNotFoundError:
-            current = spark.createDataFrame([], TARGET_SCHEMA)
-        keys = ["hour_start", "device_group"]
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        publish(merged, target_root, TARGET)
-        touch(spark, marker)
+    """Start (or resume) the hourly counter, adding final hours to the target under ``target_root``."""
 
     return (
         hourly_counts(kept_stream, models, moments)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda batch, _: _publish_new_hours(batch, target_root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def close_hours(kept: DataFrame, models: DataFrame, moments: DataFrame, target_root: str) -> None:
+    """Publish the hours still open in the stream, once all its input is in ``kept``.
+
+    Hours become final in order, so the open ones are those after the last published hour;
+    only their rows are read.
+    """
+    last = _published_hours(kept.sparkSession, target_root).agg(F.max("hour_start")).first()[0]
+    if last is not None:
+        kept = kept.where(F.col(TS) >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    _publish_new_hours(hourly_counts(kept, models, moments), target_root)
+
+
 def hourly_rule_counts(spark: SparkSession, target_root: str) -> DataFrame:
     """The merged hourly counts with the anomaly rate."""
     counts = read_published(spark, target_root, TARGET)
