@@ -184,6 +184,19 @@ def tree_samples(pool: DataFrame, n_trees: int, sample_size: int, features: list
     return exploded.select(F.col("_t").cast("int").alias("tree"), *[F.col(f).alias(f"f{i}") for i, f in enumerate(features)]), psi
 
 
+def training_pool(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the smallest seeded hashes (``_h``), or all rows of a smaller table.
+
+    Hashes are uniform, so a cut-off a little above the expected one leaves barely more
+    than ``size`` rows to sort, however many partitions the table has.
+    """
+    hashed = rows.withColumn("_h", seeded_hash(seed, ROW_ID))
+    share = (size + 10 * math.sqrt(size) + 10) / max(1, rows.count())
+    if share < 1:
+        hashed = hashed.where(F.col("_h") < F.lit(int(-(2**63) + share * 2**64)))
+    return hashed.orderBy("_h", ROW_ID).limit(size)
+
+
 def fit_forest(featured: DataFrame, params: ForestParams = ForestParams()) -> tuple[IsolationForestModel, DataFrame]:
     """Train on ``featured`` and score it. Returns the model and record_id with the score columns.
 
@@ -197,9 +210,7 @@ def fit_forest(featured: DataFrame, params: ForestParams = ForestParams()) -> tu
     if not feats:
         raise ValueError("no detector feature has any value")
     imputed = median_impute(narrow.select(ROW_ID, *feats), feats, {f: medians[f] for f in feats})
-    pool = materialize(
-        imputed.withColumn("_h", seeded_hash(params.seed, ROW_ID)).orderBy("_h", ROW_ID).limit(params.n_trees * params.sample_size)
-    )
+    pool = materialize(training_pool(imputed, params.n_trees * params.sample_size, params.seed))
     sample, psi = tree_samples(pool, params.n_trees, params.sample_size, feats)
     nodes = sample.groupBy("tree").applyInPandas(_grow_trees(len(feats), psi, params.seed), NODE_SCHEMA)
     # Bounded by n_trees * (2 * sample_size - 1) rows.

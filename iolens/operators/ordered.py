@@ -32,7 +32,7 @@ COPY = "_copy"
 DEFAULT_BLOCK_ROWS = 1 << 17
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def range_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
     """Range partitions for the sort: the caller's count, else the session's shuffle partitions.
 
     A cluster sizes ``spark.sql.shuffle.partitions`` for its data volume. The
@@ -55,12 +55,13 @@ def number_rows(
 
     Positions are global: rows of one group are contiguous and ascending. The
     caller makes the key a total order (append a unique column as tie-break) when
-    the order of ties matters. NULLs sort first. The result is checkpointed.
+    the order of ties matters. Rows without an order value, such as an event time,
+    come last in their group. The result is checkpointed.
     """
-    keys = [*partition_by, *order_by]
+    keys = [*[F.col(k).asc_nulls_first() for k in partition_by], *[F.col(k).asc_nulls_last() for k in order_by]]
     ranged = (
-        df.repartitionByRange(_partitions(df, num_partitions), *[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+        df.repartitionByRange(range_partitions(df, num_partitions), *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )

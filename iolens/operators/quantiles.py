@@ -1,10 +1,11 @@
 """Exact and approximate quantiles, per group, without funnelling a group into one task.
 
 Exact quantiles follow linear interpolation between order statistics at position
-``p * (n - 1)`` of the sorted non-NULL values. They are found by sorting the
-values with the range-partitioned numbering of :mod:`ordered`, then fetching the
-two order statistics around each target position with an equi-join on the
-global position, so no buffer ever holds a whole column or group.
+``p * (n - 1)`` of the sorted non-NULL values. Equal values are counted first, so
+a value that most rows share is one row from then on. The distinct values are
+range-partitioned; running totals inside each partition, offset by the totals of
+the partitions before, tell which positions a value covers, and one aggregate picks
+the values at all wanted positions. No buffer ever holds a whole column or group.
 
 Approximate quantiles use Spark's ``percentile_approx`` (a mergeable sketch with
 a bounded rank error), for very long histories.
@@ -14,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import POS, number_rows
+from ..session import materialize
+from .ordered import range_partitions
 
 
 def to_long(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), name_col: str = "column_name") -> DataFrame:
@@ -39,31 +41,34 @@ def exact_quantiles(
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     Groups with no values are absent.
     """
-    numbered = number_rows(long.select(*group_by, value_col), [value_col], group_by)
-    stats = numbered.groupBy(*group_by).agg(F.count(F.lit(1)).alias("n"), F.min(POS).alias("_start"))
-    targets = stats
-    for name, p in probs.items():
-        r = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
-        targets = (
-            targets.withColumn(f"_lo_{name}", F.col("_start") + F.floor(r).cast("long"))
-            .withColumn(f"_hi_{name}", F.col("_start") + F.ceil(r).cast("long"))
-            .withColumn(f"_fr_{name}", r - F.floor(r))
-        )
-    # Long list of wanted positions: at most 2 per quantile per group.
-    wanted = targets.select(
-        F.explode(
-            F.array(*[F.col(f"_{side}_{name}") for name in probs for side in ("lo", "hi")])
-        ).alias(POS)
-    ).distinct()
-    values = numbered.join(wanted, POS, "left_semi").select(POS, value_col)
-    out = targets
-    for name in probs:
-        lo = values.select(F.col(POS).alias(f"_lo_{name}"), F.col(value_col).alias(f"_vlo_{name}"))
-        hi = values.select(F.col(POS).alias(f"_hi_{name}"), F.col(value_col).alias(f"_vhi_{name}"))
-        out = out.join(lo, f"_lo_{name}", "left").join(hi, f"_hi_{name}", "left")
-        vlo, vhi, fr = F.col(f"_vlo_{name}"), F.col(f"_vhi_{name}"), F.col(f"_fr_{name}")
-        out = out.withColumn(name, F.when(fr == 0, vlo).otherwise(vlo + (vhi - vlo) * fr))
-    return out.select(*group_by, "n", *probs.keys())
+    counts = long.groupBy(F.struct(*group_by).alias("_group"), F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = counts.repartitionByRange(range_partitions(counts), "_group", "_value").withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged)
+    # A group has at most one row per range partition here.
+    group = Window.partitionBy("_group")
+    parts = ranged.groupBy("_group", "_part").agg(F.sum("_rows").alias("_in_part"))
+    parts = parts.select(
+        "_group",
+        "_part",
+        (F.sum("_in_part").over(group.orderBy("_part")) - F.col("_in_part")).alias("_before"),
+        F.sum("_in_part").over(group).alias("n"),
+    )
+    in_part = Window.partitionBy("_group", "_part").orderBy("_value")
+    placed = ranged.withColumn("_local", F.sum("_rows").over(in_part)).join(parts, ["_group", "_part"])
+    end = F.col("_before") + F.col("_local")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < end) & (position >= end - F.col("_rows")), F.col("_value")))
+
+    target = {name: F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double") for name, p in probs.items()}
+    picks = [value_at(side(r)).alias(f"_{label}_{name}") for name, r in target.items() for label, side in (("lo", F.floor), ("hi", F.ceil))]
+    found = placed.groupBy("_group", "n").agg(*picks)
+
+    def interpolated(name: str) -> Column:
+        low, high, share = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), target[name] - F.floor(target[name])
+        return F.when(share == 0, low).otherwise(low + (high - low) * share).alias(name)
+
+    return found.select("_group.*", "n", *[interpolated(name) for name in probs])
 
 
 def approx_quantiles(

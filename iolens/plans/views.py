@@ -18,6 +18,7 @@ from ..operators import marts as M
 from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators.forest import fit_forest, median_impute
+from ..sources.publish import fresh_output_dir, publish, read_published
 from ..sources.tables import read_legacy, read_raw
 from .scoring import clean_from, detect, featured_from, labelled, row_features_from, scored_from, utc
 
@@ -331,7 +332,11 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.fact_device_metrics(scored_from(spark, data_dir))
+    """The fact table as published: sorted by device and time within each file."""
+    fact = M.fact_device_metrics(scored_from(spark, data_dir))
+    work = fresh_output_dir(spark, "fact-table")
+    publish(fact, work, "fact_device_metrics", sort_within=["device_id", TS])
+    return read_published(spark, work, "fact_device_metrics")
 
 
 def device_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,7 +537,6 @@ def corrupted_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs that write outputs
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and marts into a fresh output folder; rows per written table."""
-    from ..sources.publish import fresh_output_dir
     from .jobs import publish_star_schema
 
     return publish_star_schema(scored_from(spark, data_dir), fresh_output_dir(spark, "star-schema"))
@@ -540,7 +544,6 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch quality job over the landing table; rows passed on per stage."""
-    from ..sources.publish import fresh_output_dir
     from ..sources.tables import RAW, table_path
     from .jobs import batch_quality_run
 
@@ -548,7 +551,6 @@ def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..sources.publish import fresh_output_dir
     from .jobs import analysis_run
 
     return analysis_run(spark, data_dir, fresh_output_dir(spark, "analysis-run"))
@@ -556,7 +558,6 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts, then rebuild the dashboard's chart tables from the published copies."""
-    from ..sources.publish import fresh_output_dir
     from .jobs import dashboard_refresh, publish_star_schema
 
     root = fresh_output_dir(spark, "dashboard")
@@ -565,7 +566,6 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..sources.publish import fresh_output_dir
     from .jobs import profile_summary
 
     out = fresh_output_dir(spark, "profile")
@@ -579,7 +579,6 @@ def legacy_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..sources.publish import fresh_output_dir
     from .jobs import legacy_quality_run
 
     utc(spark)
