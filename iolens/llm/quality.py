@@ -9,9 +9,11 @@ hashed word shapes and word pieces, which then scores every text, also where rul
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from operator import eq
 
 import numpy as np
@@ -81,16 +83,22 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200, belief
 
 def _shape(word: str) -> str:
     """A word with letters and digits reduced to their kind, runs of a kind to one sign."""
+    if word.isalpha() and word.islower():
+        return "a"
     kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word]
     return "".join(k for k, before in zip(kinds, ["", *kinds]) if k != before)
 
 
+@functools.lru_cache(maxsize=_CACHED_WORDS)
+def _place(kind: str, value: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{kind}{value}".encode("utf-8", "surrogatepass")) % (FEATURES - 1) + 1
+
+
 class WordFeatures(dict):
     """Word -> the places of its shape and its last letters; remembers a bounded number of words."""
 
     def __missing__(self, word: str) -> tuple[int, int]:
-        place = lambda kind, value: xxhash.xxh3_64_intdigest(f"{kind}{value}".encode("utf-8", "surrogatepass")) % (FEATURES - 1) + 1
-        found = (place("s", _shape(word)), place("e", word[-3:].lower()))
+        found = (_place("s", _shape(word)), _place("e", word[-3:].lower()))
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = found
@@ -105,9 +113,9 @@ def featurizer() -> Callable[[str | None], np.ndarray]:
         words = (text or "").split()
         if not words:
             return np.zeros(FEATURES, dtype=np.float32)
-        found = np.array(list(map(places.__getitem__, words)), dtype=np.int64).ravel()
+        found = np.fromiter(chain.from_iterable(map(places.__getitem__, words)), dtype=np.int64, count=2 * len(words))
         counts = np.bincount(found, minlength=FEATURES).astype(np.float32)
-        counts[0] = 4 * sum(a == b for a, b in zip(words, words[1:]))
+        counts[0] = 4 * sum(map(eq, words, words[1:]))
         return np.sqrt(counts / len(words))
 
     return features
