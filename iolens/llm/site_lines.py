@@ -1,8 +1,9 @@
 """Removal of boilerplate lines by how often a site repeats them.
 
 For every host, the pages that contain a line are divided by all pages of the host;
-lines above the ratio are dropped from the host's pages. Pages with equal text count as
-one page, so a page copied many times does not turn its own text into boilerplate.
+lines above the ratio are dropped from the host's pages. Near-duplicate pages count as
+one page, so a page copied many times, edited or not, does not turn its own text into
+boilerplate.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from iolens.llm.neardup import text_groups
+from iolens.session import materialize
+
 BOILERPLATE_RATIO = 0.1
 LEAST_PAGES = 5
 _LINE_END = "\n"
@@ -23,17 +27,19 @@ def _line_keys(text):
 def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(host, line_keys): the hashes of the lines found on more than `ratio` of a host's pages.
 
-    A line must also be on `least_pages` different pages. A host's list holds at most the
-    mean number of lines of its pages divided by the ratio. Null hosts and texts are left out.
+    pages needs doc_id and text. A line must also be on `least_pages` pages that are no near
+    duplicates of each other. Null hosts and texts are left out.
     """
+    known = pages.where(F.col(host).isNotNull() & F.col("text").isNotNull())
+    groups = text_groups(known.select("doc_id", "text")).withColumnRenamed("text_key", "page")
     distinct = (
-        pages.where(F.col(host).isNotNull() & F.col("text").isNotNull())
-        .select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(_line_keys(F.col("text"))).alias("keys"))
+        known.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(_line_keys(F.col("text"))).alias("keys"))
         .groupBy("host", "page")
         .agg(F.first("keys").alias("keys"))
     )
-    totals = distinct.groupBy("host").agg(F.count("*").alias("pages"))
-    counted = distinct.select("host", F.explode("keys").alias("key")).where("key is not null").groupBy("host", "key").agg(F.count("*").alias("on_pages"))
+    grouped = materialize(distinct.join(groups, "page").select("host", "group", "keys"))
+    totals = grouped.groupBy("host").agg(F.count_distinct("group").alias("pages"))
+    counted = grouped.select("host", "group", F.explode("keys").alias("key")).where("key is not null").groupBy("host", "key").agg(F.count_distinct("group").alias("on_pages"))
     frequent = counted.where(F.col("on_pages") >= least_pages).join(totals, "host").where(F.col("on_pages") > ratio * F.col("pages"))
     return frequent.groupBy("host").agg(F.collect_set("key").alias("line_keys"))
 

@@ -134,3 +134,16 @@ def test_site_lines(spark):
     assert all(text[i] == (f"own {i}\n\nend {i}", 1) for i in range(20))
     assert text[99] == ("same\ntext", 0) and text[100] == ("Menu\nx", 0) and text[101] == (None, 0)
     assert text[102] == ("Menu\ny", 0) and text[103] == ("", 1)
+
+
+def test_edited_copies_of_a_page_are_no_site_lines(spark):
+    rng = random.Random(5)
+    page = lambda: [" ".join(words(rng, 12)) for _ in range(10)]
+    copied, texts = page(), {i: ["Menu", *page()] for i in range(60)}
+    for i in range(60, 90):  # a third of the pages
+        own = list(copied)
+        own[i % 10] += f" edited {i}"
+        texts[i] = ["Menu", *own]
+    docs = spark.createDataFrame([(i, "a", "\n".join(lines)) for i, lines in texts.items()], "doc_id long, source string, text string")
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_site_lines(docs).collect()}
+    assert got == {i: ("\n".join(lines[1:]), 1) for i, lines in texts.items()}
