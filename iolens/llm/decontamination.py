@@ -2,7 +2,7 @@
 
 Every document is read in windows as long as each benchmark item. A window and an item
 match when the weighted Jaccard similarity of their five-word shingles (weights are
-counts) reaches 0.75. The steps:
+counts) reaches 0.75. Upper and lower case count as equal in every script. The steps:
 
 1. A bitmap of fixed size marks the shingles of all items, once alone and once with the
    item's length. A window that could match has at least three quarters of its shingles
@@ -39,6 +39,11 @@ _MAP_BITS = 25
 _REGION = 4096
 
 
+def _folded_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, with the case of all letters folded."""
+    return word_hashes(text.casefold() if text else text)
+
+
 def simhash(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """The SimHash of `length` shingles from each start: a bit is set where most shingles have it."""
     out = np.zeros(len(starts), dtype=np.uint64)
@@ -66,7 +71,7 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
-                hashes = word_hashes(text)
+                hashes = _folded_hashes(text)
                 if len(hashes):
                     own = shingle_hashes(hashes)
                     marks = np.concatenate([_slots(own, 0), _slots(own, len(hashes))])
@@ -116,7 +121,7 @@ def _windows_of(bitmap: np.ndarray, sizes: list[int]):
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    hashes = word_hashes(text)
+                    hashes = _folded_hashes(text)
                     for width in widths if len(hashes) else []:
                         shingles = shingle_hashes(hashes, width)
                         near = np.flatnonzero(marked(_slots(shingles, 0)))

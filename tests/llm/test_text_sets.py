@@ -147,3 +147,10 @@ def test_edited_copies_of_a_page_are_no_site_lines(spark):
     docs = spark.createDataFrame([(i, "a", "\n".join(lines)) for i, lines in texts.items()], "doc_id long, source string, text string")
     got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_site_lines(docs).collect()}
     assert got == {i: ("\n".join(lines[1:]), 1) for i, lines in texts.items()}
+
+
+def test_leaks_in_capitals_with_accents(spark):
+    item = "große wörter über élèves ñandú straße çà et là été señor müßig"
+    docs = spark.createDataFrame([(1, f"ANFANG {item.upper()} ENDE"), (2, item), (3, "other words")], "doc_id long, text string")
+    got = benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in got} == {(1, 7, 1, 1.0), (2, 7, 0, 1.0)}
