@@ -4,6 +4,10 @@ For every host, the pages that contain a line are divided by all pages of the ho
 lines above the ratio are dropped from the host's pages. Near-duplicate pages count as
 one page, so a page copied many times, edited or not, does not turn its own text into
 boilerplate.
+
+Pages written independently hardly ever agree in a whole line, while a menu or banner may
+belong to one section of a site only. A line on more than a hundredth of the pages is
+therefore taken as the site's own; on small sites the least number of pages decides.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from iolens.llm.neardup import text_groups
 from iolens.session import materialize
 
-BOILERPLATE_RATIO = 0.1
+BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
 _LINE_END = "\n"
 

@@ -154,3 +154,10 @@ def test_leaks_in_capitals_with_accents(spark):
     docs = spark.createDataFrame([(1, f"ANFANG {item.upper()} ENDE"), (2, item), (3, "other words")], "doc_id long, text string")
     got = benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in got} == {(1, 7, 1, 1.0), (2, 7, 0, 1.0)}
+
+
+def test_a_line_on_a_few_percent_of_a_large_site_is_dropped(spark):
+    rng = random.Random(7)
+    own = {i: " ".join(words(rng, 12)) for i in range(400)}
+    docs = spark.createDataFrame([(i, "a", f"Banner\n{t}" if i < 12 else t) for i, t in own.items()], "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in drop_site_lines(docs).collect()} == own
