@@ -161,3 +161,14 @@ def test_a_line_on_a_few_percent_of_a_large_site_is_dropped(spark):
     own = {i: " ".join(words(rng, 12)) for i in range(400)}
     docs = spark.createDataFrame([(i, "a", f"Banner\n{t}" if i < 12 else t) for i, t in own.items()], "doc_id long, source string, text string")
     assert {r.doc_id: r.text for r in drop_site_lines(docs).collect()} == own
+
+
+def test_near_duplicates_among_texts_on_one_template(spark):
+    rng = random.Random(6)
+    template, texts = words(rng, 100), {}
+    for i in range(0, 600, 2):
+        own = words(rng, 18)
+        texts[i] = " ".join(template + own)
+        texts[i + 1] = " ".join(template + (own[:3] + words(rng, 15) if i % 200 == 0 else words(rng, 18)))
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got if not r.kept} == {1: 0, 201: 200, 401: 400}
