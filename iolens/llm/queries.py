@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from iolens.llm.main_text import extract_main_text
 from iolens.llm.neardup import near_duplicates
 from iolens.llm.packing import pack, token_pieces
 from iolens.llm.quality import score_quality, train_quality_model
+from iolens.llm.ranked_search import ranked_search
 from iolens.llm.sampling import fold
 from iolens.llm.secret_tags import find_secrets, train_secret_tagger
 from iolens.llm.site_lines import drop_site_lines
@@ -77,3 +77,8 @@ def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFram
     """Every document without the lines that its source repeats on many pages."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_site_lines(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
