@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import LATENCY, ROW_ID, TS, RollingParams
 from ..functions.exprs import flag, safe_ratio
-from .ordered import trailing_frames
+from .ordered import span_frames, trailing_frames
 
 ROW_FEATURES = (
     "write_amplification",
@@ -149,6 +149,36 @@ def rolling_table(
     )
 
 
+def rolling_by_time(df: DataFrame, minutes: int = 30, min_periods: int = 5, *, partition_by: Sequence[str] = ("device_id",), block_seconds: int | None = None) -> DataFrame:
+    """record_id, the group columns and the rolling statistics over the last ``minutes`` of each row's group.
+
+    As :func:`rolling_table`, but a frame spans time instead of a number of rows, so its
+    length doesn't depend on how often a device reports. Missing devices form one group.
+    """
+    base = df if "total_iops" in df.columns else df.withColumn("total_iops", total_iops())
+    narrow = base.where(F.col(TS).isNotNull()).select(ROW_ID, TS, *partition_by, LATENCY, "total_iops")
+    compute = _rolling_compute({"latency": LATENCY, "iops": "total_iops"}, min_periods, None)
+    rolled = span_frames(
+        narrow, TS, lambda frame: compute(None, frame, None), seconds=minutes * 60, partition_by=partition_by, block_seconds=block_seconds
+    )
+    return rolled.select(ROW_ID, *partition_by, *ROLLING_FEATURES)
+
+
+def select_features(clean: DataFrame, columns: Sequence[str], params: RollingParams = RollingParams(), order_by: Sequence[str] = (TS, ROW_ID)) -> DataFrame:
+    """The named columns of the featured table, sorting only what these need.
+
+    ``order_by`` is the order of the rolling frames, by time unless given.
+    """
+    columns, rows = list(dict.fromkeys(columns)), row_features(clean)
+    own = [c for c in columns if c in rows.columns]
+    if len(own) < len(columns):
+        trend = any(c.startswith("latency_trend") for c in columns)
+        rows = rolling_table(rows, params, trend=trend, order_by=order_by, carry=own)
+        rows = rows.withColumn("burstiness", safe_ratio("rolling_std_iops", "rolling_mean_iops"))
+        rows = ts_flags(rows if trend else rows.withColumn("latency_trend", F.lit(None).cast("double")), params)
+    return rows.select(*columns)
+
+
 def with_rolling(
     df: DataFrame,
     params: RollingParams = RollingParams(),

@@ -200,11 +200,11 @@ def training_pool(rows: DataFrame, size: int, seed: int) -> DataFrame:
 def fit_forest(featured: DataFrame, params: ForestParams = ForestParams()) -> tuple[IsolationForestModel, DataFrame]:
     """Train on ``featured`` and score it. Returns the model and record_id with the score columns.
 
-    The narrow feature table is checkpointed once; the medians, the training
-    pool and the scoring pass all read that copy.
+    ``featured`` is read several times, for the medians, the training pool and the
+    scoring pass: pass a written table, not a long plan.
     """
     present = [f for f in params.features if f in featured.columns]
-    narrow = materialize(featured.select(ROW_ID, *present))
+    narrow = featured.select(ROW_ID, *present)
     medians = feature_medians(narrow, present)
     feats = [f for f, m in medians.items() if m is not None]
     if not feats:

@@ -118,3 +118,32 @@ def trailing_frames(
     x = (F.col(POS) - F.col(BLOCK) * F.lit(block)).cast("double")
     new_cols = compute(ordered, frame, x)
     return both.withColumns(new_cols).where(~F.col(COPY)).drop(POS, BLOCK, COPY)
+
+
+def span_frames(
+    df: DataFrame,
+    time_col: str,
+    compute: Callable[[WindowSpec], dict[str, Column]],
+    *,
+    seconds: int,
+    partition_by: Sequence[str],
+    block_seconds: int | None = None,
+) -> DataFrame:
+    """Evaluate window expressions over the last ``seconds`` up to each row's own time.
+
+    ``compute(frame)`` returns the new columns; ``frame`` holds the rows of the same group whose
+    time is at most the row's own and later than it minus the span. Groups are cut into
+    blocks of time (eight spans unless given), and the rows of a block's last span are copied
+    into the next one, so a group with very many rows is spread over as many tasks as it has
+    blocks. Every row must have a time. The output has the input's rows and columns plus the
+    computed ones.
+    """
+    span, block = int(seconds * 1_000_000), int((block_seconds or 8 * seconds) * 1_000_000)
+    if block < span:
+        raise ValueError("block_seconds must be at least seconds")
+    timed = df.withColumn("_at", F.unix_micros(time_col))
+    number = ((F.col("_at") - F.pmod("_at", F.lit(block))) / F.lit(block)).cast("long")
+    own = timed.withColumns({BLOCK: number, COPY: F.lit(False)})
+    copies = own.where(F.pmod("_at", F.lit(block)) > F.lit(block - span)).withColumns({BLOCK: F.col(BLOCK) + 1, COPY: F.lit(True)})
+    frame = Window.partitionBy(*partition_by, BLOCK).orderBy("_at").rangeBetween(1 - span, 0)
+    return own.unionByName(copies).withColumns(compute(frame)).where(~F.col(COPY)).drop("_at", BLOCK, COPY)

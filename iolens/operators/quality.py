@@ -10,7 +10,7 @@ device across tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -335,3 +335,61 @@ def dq_report(raw: DataFrame, table_name: str = "telemetry_raw") -> QualityRepor
         score=dq_score(raw),
         parsed=coerced,
     )
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """What a caller expects of a table; a rule set left out is the telemetry's own.
+
+    ``ranges`` maps a numeric column to its (lowest, highest) allowed value, None for no bound.
+    ``categories`` maps a text column to its allowed values.
+    """
+
+    expected_columns: Sequence[str] = TELEMETRY_COLUMNS
+    numeric_columns: Sequence[str] = NUMERIC_COLUMNS
+    ranges: Mapping[str, tuple] = field(default_factory=lambda: dict(RANGE_RULES))
+    categories: Mapping[str, Sequence[str]] = field(default_factory=lambda: {"soc_model": VALID_SOCS, "storage_tier": VALID_STORAGE_TIERS})
+
+
+def check_by_rules(raw: DataFrame, rules: QualityRules = QualityRules()) -> tuple[DataFrame, DataFrame]:
+    """(report, parsed): the (check_name, subject, value) rows of every check, and the table as parsed for it.
+
+    Numeric columns and the event time are parsed, the others stay as landed; landing columns
+    are not checked. One pass over the table gives all counts but the duplicate rows. Bounds are
+    allowed values and NULL is in range, but NULL is no allowed category. Rules for columns
+    that the table lacks report no violations. Scores are those of :func:`dq_score` under these rules.
+    """
+    columns = [c for c in raw.columns if c not in LANDING_COLUMNS]
+    numeric = [c for c in rules.numeric_columns if c in columns]
+    landed = raw.withColumns({f"_landed_{c}": F.col(c).isNotNull() for c in numeric})
+    parsed = coerce_numeric(coerce_timestamp(landed), numeric)
+
+    ranges = range_violation_exprs(raw.select(*columns), rules.ranges)
+    categories = category_violation_exprs(raw.select(*columns), {c: (c, valid) for c, valid in rules.categories.items()})
+    total = lambda counts: sum(counts, F.lit(0))
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        total(count_true(F.col(c).isNull()) for c in columns).alias("null_cells"),
+        *[count_true(F.col(f"_landed_{c}") & F.col(c).isNull()).alias(f"bad:{c}") for c in numeric],
+        *[violations.alias(f"range:{c}") for c, violations in ranges.items()],
+        *[violations.alias(f"category:{c}") for c, violations in categories.items()],
+    )
+    distinct = parsed.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    duplicates = distinct.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("exact_duplicates"))
+    scored = counts.crossJoin(F.broadcast(duplicates)).withColumns(  # one row each
+        {
+            "range_violations": total(F.col(f"range:{c}") for c in ranges),
+            "category_violations": total(F.col(f"category:{c}") for c in categories),
+            "_cells": F.lit(len(columns)),
+            "_rules": F.lit(max(len(rules.ranges), 1)),
+            "_cats": F.lit(max(len(rules.categories), 1)),
+        }
+    )
+    results = [("missing_column", c, F.lit(1)) for c in rules.expected_columns if c not in columns]
+    results += [("extra_column", c, F.lit(1)) for c in columns if c not in rules.expected_columns]
+    results += [("bad_tokens", c, F.col(f"bad:{c}")) for c in numeric]
+    results += [("range_violations", c, F.col(f"range:{c}") if c in ranges else F.lit(0)) for c in rules.ranges]
+    results += [("category_violations", c, F.col(f"category:{c}")) for c in categories]
+    results += [("score", component, score) for component, score in score_columns().items()]
+    report = _long(scored, [(check, subject, value.cast("double")) for check, subject, value in results], ["check_name", "subject", "value"])
+    return report, parsed.select(*raw.columns)

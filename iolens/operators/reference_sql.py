@@ -778,3 +778,101 @@ SELECT 'skew', count(*) FROM ({PROFILE_SKEW}) UNION ALL
 SELECT 'correlation', count(*) FROM ({PROFILE_CORRELATION}) UNION ALL
 SELECT 'groups', count(*) FROM ({PROFILE_GROUPS})
 """
+
+_SPAN = "(PARTITION BY device_id ORDER BY epoch_us(event_ts) RANGE BETWEEN 1799999999 PRECEDING AND CURRENT ROW)"
+ROLLING_STATS_BY_DEVICE_TIME = f"""
+SELECT record_id, device_id,
+  CASE WHEN count(latency_write_p99_ms) OVER {_SPAN} >= 5 THEN avg(latency_write_p99_ms) OVER {_SPAN} END AS rolling_mean_latency,
+  CASE WHEN count(latency_write_p99_ms) OVER {_SPAN} >= 5 THEN stddev_samp(latency_write_p99_ms) OVER {_SPAN} END AS rolling_std_latency,
+  CASE WHEN count(total_iops) OVER {_SPAN} >= 5 THEN avg(total_iops) OVER {_SPAN} END AS rolling_mean_iops,
+  CASE WHEN count(total_iops) OVER {_SPAN} >= 5 THEN stddev_samp(total_iops) OVER {_SPAN} END AS rolling_std_iops
+FROM (SELECT *, read_iops + write_iops AS total_iops FROM ({CLEAN_TELEMETRY}))
+"""
+
+# The time-series features with rows in landing order.
+LANDING_ORDER_TS_FEATURES = TS_FEATURES.replace("ORDER BY event_ts, record_id", "ORDER BY record_id")
+
+# Largest distance between the cumulative shares of a week and of the baseline, over all values of either.
+_DETECTOR_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS value, "
+    f"CASE WHEN event_ts >= TIMESTAMP '2026-04-15' THEN CAST(date_trunc('week', event_ts) AS DATE) END AS week_start FROM f WHERE {c} IS NOT NULL"
+    for c in _DETECTOR_FEATURES
+)
+FEATURE_DRIFT_WEEKLY = f"""
+WITH f AS MATERIALIZED ({FEATURED}),
+v AS MATERIALIZED ({_DETECTOR_VALUES}),
+weeks AS (SELECT feature, week_start, count(*) AS n FROM v WHERE week_start IS NOT NULL GROUP BY 1, 2),
+base AS (SELECT feature, count(*) AS n FROM v WHERE week_start IS NULL GROUP BY 1),
+steps AS (
+  SELECT w.feature, w.week_start, w.n AS week_n, v.value,
+    count_if(v.week_start IS NULL) AS base_here, count_if(v.week_start IS NOT NULL) AS week_here
+  FROM weeks w JOIN v ON v.feature = w.feature AND (v.week_start IS NULL OR v.week_start = w.week_start)
+  GROUP BY 1, 2, 3, 4
+),
+shares AS (
+  SELECT s.feature, s.week_start, week_n,
+    abs(sum(base_here) OVER along / b.n - sum(week_here) OVER along / week_n) AS gap
+  FROM steps s LEFT JOIN base b ON b.feature = s.feature
+  WINDOW along AS (PARTITION BY s.feature, s.week_start ORDER BY value)
+)
+SELECT week_start, feature, week_n AS value_count, max(gap) AS drift FROM shares GROUP BY 1, 2, 3
+"""
+
+_CAUSED = """
+SELECT *, CASE WHEN NOT COALESCE(latency_write_p99_ms > 80, false) THEN 'normal'
+  WHEN io_wait_pct > 20 THEN 'disk_bottleneck' WHEN cpu_usage_pct > 85 THEN 'cpu_bottleneck'
+  WHEN memory_usage_pct > 85 THEN 'memory_pressure' ELSE 'suspicious_unknown' END AS cause
+"""
+INCIDENT_LOG = f"""
+WITH r AS (SELECT * FROM ({_CAUSED} FROM ({CLEAN_TELEMETRY})) WHERE device_id IS NOT NULL AND cause <> 'normal'),
+g AS (
+  SELECT *, COALESCE(epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts)) > 900000000, false) AS apart FROM r
+),
+n AS (SELECT *, sum(CAST(apart AS INT)) OVER (PARTITION BY device_id ORDER BY event_ts) AS incident FROM g),
+c AS (SELECT device_id, incident, cause, count(*) AS k FROM n GROUP BY 1, 2, 3),
+t AS (SELECT device_id, incident, first(cause ORDER BY k DESC, cause) AS top_cause FROM c GROUP BY 1, 2)
+SELECT device_id, min(event_ts) AS incident_start, max(event_ts) AS incident_end, count(*) AS rows,
+  max(latency_write_p99_ms) AS peak_latency, any_value(top_cause) AS top_cause
+FROM n JOIN t USING (device_id, incident) GROUP BY device_id, incident
+"""
+
+# Telemetry against the rules of high-end devices; only their numeric columns and the event time are parsed.
+_OWN_NUMERIC = ("latency_write_p99_ms", "cpu_usage_pct", "nvme_queue_depth")
+_OWN_PARSED = "SELECT " + _cols(
+    (_num(c) if c in _OWN_NUMERIC else _ts(c) if c == "event_ts" else c) + f" AS {c}, " + f"{c} AS landed_{c}" for c in TELEMETRY_COLUMNS
+) + " FROM telemetry_raw"
+OWN_RULES_QUALITY = f"""
+WITH p AS ({_OWN_PARSED}),
+a AS (
+  SELECT count(*) AS n, {_NULL_CELLS} AS nulls,
+    {_cols(f"count_if(landed_{c} IS NOT NULL AND {c} IS NULL) AS bad_{c}" for c in _OWN_NUMERIC)},
+    count_if(latency_write_p99_ms < 1 OR latency_write_p99_ms > 100) AS r_latency, count_if(cpu_usage_pct > 90) AS r_cpu, count_if(nvme_queue_depth < 2) AS r_queue,
+    count_if(soc_model IS NULL OR soc_model NOT IN ('M1', 'M2')) AS c_soc,
+    count_if(storage_tier IS NULL OR storage_tier NOT IN ('512GB', '1TB')) AS c_tier
+  FROM p
+),
+d AS (SELECT sum(c - 1) AS dups FROM (SELECT count(*) AS c FROM p GROUP BY {_cols(TELEMETRY_COLUMNS)})),
+s AS (
+  SELECT *, 100.0 * (1 - nulls / (20.0 * n)) AS completeness, 100.0 - 100.0 * (r_latency + r_cpu + r_queue) / (3.0 * n) AS validity,
+    100.0 * (1 - dups / n) AS uniqueness, 100.0 - 100.0 * (c_soc + c_tier) / (2.0 * n) AS consistency
+  FROM a CROSS JOIN d
+)
+SELECT 'missing_column' AS check_name, 'firmware_version' AS subject, 1.0::DOUBLE AS value UNION ALL
+SELECT 'extra_column', 'run_id', 1.0 UNION ALL
+{" UNION ALL ".join(f"SELECT 'bad_tokens', '{c}', bad_{c} FROM s" for c in _OWN_NUMERIC)} UNION ALL
+SELECT 'range_violations', 'latency_write_p99_ms', r_latency FROM s UNION ALL
+SELECT 'range_violations', 'cpu_usage_pct', r_cpu FROM s UNION ALL
+SELECT 'range_violations', 'nvme_queue_depth', r_queue FROM s UNION ALL
+SELECT 'category_violations', 'soc_model', c_soc FROM s UNION ALL
+SELECT 'category_violations', 'storage_tier', c_tier FROM s UNION ALL
+{" UNION ALL ".join(f"SELECT 'score', '{c}', {_round(c, 2)} FROM s" for c in ("completeness", "validity", "uniqueness", "consistency"))} UNION ALL
+SELECT 'score', 'overall_dq_score', {_round("(completeness + validity + uniqueness + consistency) / 4", 2)} FROM s
+"""
+
+# The z-score half of scoring later telemetry with detectors fitted on earlier telemetry.
+SAVED_ZSCORES = f"""
+WITH f AS MATERIALIZED ({FEATURED}),
+s AS (SELECT {_stats(_DETECTOR_FEATURES)} FROM f WHERE event_ts < TIMESTAMP '2026-04-15'),
+z AS (SELECT record_id, greatest({_cols(f"abs((f.{c} - s.m_{c}) / s.s_{c})" for c in _DETECTOR_FEATURES)}) AS mz_max_zscore FROM f CROSS JOIN s WHERE event_ts >= TIMESTAMP '2026-04-15')
+SELECT record_id, mz_max_zscore, {_flag("mz_max_zscore > 3.0")} AS mz_anomaly FROM z
+"""

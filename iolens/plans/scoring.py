@@ -10,6 +10,8 @@ reproducible.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..config import DETECTOR_FEATURES, LATENCY, ROW_ID, ForestParams, RollingPa
 from ..functions.exprs import flag
 from ..operators.cleaning import clean_telemetry
 from ..operators.detectors import root_cause_label, rule_anomaly, zscore_detect
-from ..operators.features import build_features, row_features
+from ..operators.features import build_features, row_features, select_features
 from ..operators.forest import fit_forest
 from ..session import materialize
 from ..sources.tables import read_raw
@@ -90,13 +92,15 @@ def featured_table(clean: DataFrame, params: RollingParams = RollingParams(), bl
     return build_features(clean, params, trend=True, block_rows=block_rows)
 
 
-def featured_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The featured table of a data folder, written once.
+def featured_from(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The featured table of a data folder, or the named columns of it, written once.
 
-    The cleaned rows feed the range sort, its sampling pass and the join back
-    of the rolling columns, and the featured rows feed both z-score fits and
-    the scoring pass; each is checkpointed once instead of recomputed per use.
+    Results that need a few columns name them, so that only these are sorted for the rolling
+    frames and written. The whole table starts from a written copy of the cleaned rows, which
+    feed the range sort, its sampling pass and the join back of the rolling columns.
     """
+    if columns is not None:
+        return materialize(select_features(clean_from(spark, data_dir), columns))
     return materialize(featured_table(materialize(clean_from(spark, data_dir))))
 
 
@@ -112,10 +116,7 @@ def standin_forest(df: DataFrame) -> DataFrame:
 
 
 def detect(featured: DataFrame, forest: str = "standin", forest_params: ForestParams = ForestParams(), zscore_threshold: float = 3.0) -> DataFrame:
-    """Both detectors and ``detected_anomaly`` (either flag)."""
-    if forest == "train":
-        # Fitting reads the table several times; read one written copy instead of recomputing it.
-        featured = materialize(featured)
+    """Both detectors and ``detected_anomaly`` (either flag); a trained forest reads ``featured`` several times."""
     z = zscore_detect(featured, DETECTOR_FEATURES, zscore_threshold)
     if forest == "train":
         _, scores = fit_forest(featured, forest_params)
@@ -131,5 +132,7 @@ def scored_table(featured: DataFrame, forest: str = "standin", forest_params: Fo
     return out.select(*[c for c in SCORED_COLUMNS if c in out.columns])
 
 
-def scored_from(spark: SparkSession, data_dir: str, forest: str = "standin") -> DataFrame:
-    return scored_table(featured_from(spark, data_dir), forest)
+def scored_from(spark: SparkSession, data_dir: str, forest: str = "standin", columns: Sequence[str] | None = None) -> DataFrame:
+    """The enriched table of a data folder; with ``columns``, only these and what the detectors use or add."""
+    needed = None if columns is None else (ROW_ID, *DETECTOR_FEATURES, *columns)
+    return scored_table(featured_from(spark, data_dir, needed), forest)

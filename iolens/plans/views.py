@@ -7,9 +7,12 @@ the caller acts on the returned DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..config import CLAMP_RULES, LATENCY, NUMERIC_COLUMNS, ROW_ID, TS, RollingParams
+from ..config import CLAMP_RULES, DETECTOR_FEATURES, LATENCY, NUMERIC_COLUMNS, PROFILE_COLUMNS, ROW_ID, TELEMETRY_COLUMNS, TS, RollingParams
 from ..operators import cleaning as C
 from ..operators import dashboard as D
 from ..operators import detectors as A
@@ -17,12 +20,26 @@ from ..operators import features as FE
 from ..operators import marts as M
 from ..operators import profiling as P
 from ..operators import quality as Q
+from ..operators.drift import feature_drift_weekly
 from ..operators.forest import fit_forest, median_impute
+from ..operators.incidents import incident_log
+from ..operators.saved_detectors import fit_detectors, load_detectors, save_detectors
+from ..session import materialize
 from ..sources.publish import fresh_output_dir, publish, read_published
 from ..sources.tables import read_legacy, read_raw
-from .scoring import clean_from, detect, featured_from, labelled, row_features_from, scored_from, utc
+from .scoring import clean_from, detect, featured_from, labelled, row_features_from, scored_from, standin_forest, utc
 
 FEATURE_TABLE_COLUMNS = (ROW_ID, *FE.FEATURE_ORDER)
+DETECTOR_TABLE_COLUMNS = (ROW_ID, *DETECTOR_FEATURES)
+# Telemetry before this time trains the detectors that score what comes later.
+TRAINED_UNTIL = datetime(2026, 4, 15, tzinfo=timezone.utc)
+# Stricter rules than the fleet's own, for a line of high-end devices.
+HIGH_END_RULES = Q.QualityRules(
+    expected_columns=(*[c for c in TELEMETRY_COLUMNS if c != "run_id"], "firmware_version"),
+    numeric_columns=(LATENCY, "cpu_usage_pct", "nvme_queue_depth"),
+    ranges={LATENCY: (1.0, 100.0), "cpu_usage_pct": (None, 90.0), "nvme_queue_depth": (2.0, None)},
+    categories={"soc_model": ("M1", "M2"), "storage_tier": ("512GB", "1TB")},
+)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +118,28 @@ def device_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.rolling_table(clean, partition_by=["device_id"], trend=False).select(ROW_ID, "device_id", *FE.ROLLING_FEATURES)
 
 
+def device_time_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device statistics of write latency and total IOPS over the last 30 minutes."""
+    return FE.rolling_by_time(clean_from(spark, data_dir))
+
+
+def landing_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-series features in the order telemetry landed, as someone watching the feed saw them."""
+    return FE.select_features(clean_from(spark, data_dir), [ROW_ID, *FE.TS_COLUMNS], order_by=[ROW_ID])
+
+
+def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each detector feature has moved, week by week, from the period the detectors were trained on."""
+    return feature_drift_weekly(featured_from(spark, data_dir, [TS, *DETECTOR_FEATURES]), TRAINED_UNTIL)
+
+
 def burstiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_from(spark, data_dir).select(ROW_ID, "burstiness")
+    return featured_from(spark, data_dir, [ROW_ID, "burstiness"])
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id and the twelve engineered features."""
-    return featured_from(spark, data_dir).select(*FEATURE_TABLE_COLUMNS)
+    return featured_from(spark, data_dir, FEATURE_TABLE_COLUMNS)
 
 
 def latency_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +148,19 @@ def latency_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_from(spark, data_dir).select(ROW_ID, "latency_trend_flag")
+    return featured_from(spark, data_dir, [ROW_ID, "latency_trend_flag"])
 
 
 def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_from(spark, data_dir).select(ROW_ID, "latency_spike", "iops_spike")
+    return featured_from(spark, data_dir, [ROW_ID, "latency_spike", "iops_spike"])
 
 
 def time_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_from(spark, data_dir).select(ROW_ID, *FE.TS_COLUMNS)
+    return featured_from(spark, data_dir, [ROW_ID, *FE.TS_COLUMNS])
 
 
 def time_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.ts_summary(featured_from(spark, data_dir))
+    return FE.ts_summary(featured_from(spark, data_dir, ["latency_trend_flag", "latency_spike", "iops_spike"]))
 
 
 def latency_sigma_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,47 +172,53 @@ def latency_rolling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_rows_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.flagged_timeline(featured_from(spark, data_dir))
+    return FE.flagged_timeline(featured_from(spark, data_dir, [ROW_ID, TS, "device_id", LATENCY, "total_iops", *FE.TS_COLUMNS]))
 
 
 # ------------------------------------------------------------------ detection
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..config import DETECTOR_FEATURES
-
-    featured = featured_from(spark, data_dir)
+    featured = featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS)
     return median_impute(featured, DETECTOR_FEATURES).select(ROW_ID, *DETECTOR_FEATURES)
 
 
 def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained forest's node table with each split's feature name and the score cut-off."""
-    model, _ = fit_forest(featured_from(spark, data_dir))
+    model, _ = fit_forest(featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS))
     return model.node_frame(spark)
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scores = fit_forest(featured_from(spark, data_dir))
+    _, scores = fit_forest(featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS))
     return scores.select(ROW_ID, "anomaly_score", "if_anomaly")
 
 
 def zscore_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.zscore_fit(featured_from(spark, data_dir))
+    return A.zscore_fit(featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS))
 
 
 def zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.zscore_detect(featured_from(spark, data_dir)).select(ROW_ID, "mz_max_zscore", "mz_anomaly")
+    return A.zscore_detect(featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS)).select(ROW_ID, "mz_max_zscore", "mz_anomaly")
 
 
 def both_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = detect(featured_from(spark, data_dir), forest="train")
+    out = detect(featured_from(spark, data_dir, DETECTOR_TABLE_COLUMNS), forest="train")
     return out.select(ROW_ID, "anomaly_score", "if_anomaly", "mz_max_zscore", "mz_anomaly", "detected_anomaly")
 
 
+def saved_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both detectors fitted on past telemetry, saved, loaded again and applied to later telemetry."""
+    featured = featured_from(spark, data_dir, [TS, *DETECTOR_TABLE_COLUMNS])
+    root = fresh_output_dir(spark, "detectors")
+    save_detectors(fit_detectors(featured.where(F.col(TS) < F.lit(TRAINED_UNTIL))), spark, root)
+    return load_detectors(spark, root).score(featured.where(F.col(TS) >= F.lit(TRAINED_UNTIL)))
+
+
 def detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.detection_summary(scored_from(spark, data_dir))
+    return A.detection_summary(scored_from(spark, data_dir, columns=[]))
 
 
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.score_statistics(scored_from(spark, data_dir))
+    return A.score_statistics(scored_from(spark, data_dir, columns=[]))
 
 
 def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +249,7 @@ def rule_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.detector_comparison(scored_from(spark, data_dir))
+    return A.detector_comparison(scored_from(spark, data_dir, columns=[]))
 
 
 # ------------------------------------------------------------------ root cause
@@ -223,6 +261,11 @@ def root_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.root_cause_summary(A.root_cause_label(row_features_from(spark, data_dir)))
 
 
+def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-latency reports gathered into one row per disturbance of a device."""
+    return incident_log(A.root_cause_label(clean_from(spark, data_dir)))
+
+
 def coarse_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.coarse_root_cause(row_features_from(spark, data_dir)).select(ROW_ID, "root_cause")
 
@@ -239,15 +282,15 @@ def confidence_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ profiling
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_distribution(featured_from(spark, data_dir))
+    return P.profile_distribution(featured_from(spark, data_dir, PROFILE_COLUMNS))
 
 
 def approx_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_distribution(featured_from(spark, data_dir), approximate=True)
+    return P.profile_distribution(featured_from(spark, data_dir, PROFILE_COLUMNS), approximate=True)
 
 
 def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_skew(P.profile_distribution(featured_from(spark, data_dir)))
+    return P.profile_skew(P.profile_distribution(featured_from(spark, data_dir, PROFILE_COLUMNS)))
 
 
 def correlation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +369,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dq_report(_raw(spark, data_dir)).long_view()
 
 
+def quality_by_own_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry checked and scored against the rules of high-end devices."""
+    report, _ = Q.check_by_rules(_raw(spark, data_dir).select(*TELEMETRY_COLUMNS), HIGH_END_RULES)
+    return report
+
+
 # ------------------------------------------------------------------ marts
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_from(spark, data_dir)
@@ -348,57 +397,57 @@ def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mart_device_overview(scored_from(spark, data_dir))
+    return M.mart_device_overview(scored_from(spark, data_dir, columns=["run_id", *M.DEVICE_KEYS, "utilization_pct"]))
 
 
 def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mart_anomaly_timeline(scored_from(spark, data_dir))
+    return M.mart_anomaly_timeline(scored_from(spark, data_dir, columns=["run_id", TS]))
 
 
 def root_cause_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mart_root_cause(scored_from(spark, data_dir))
+    return M.mart_root_cause(scored_from(spark, data_dir, columns=["run_id"]))
 
 
 # ------------------------------------------------------------------ dashboard
 def device_anomaly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.device_anomaly_rate(scored_from(spark, data_dir))
+    return D.device_anomaly_rate(scored_from(spark, data_dir, columns=["run_id", "device_name"]))
 
 
 def latency_vs_iops_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.device_latency_vs_iops(scored_from(spark, data_dir))
+    return D.device_latency_vs_iops(scored_from(spark, data_dir, columns=["run_id", "device_name"]))
 
 
 def soc_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.soc_breakdown(M.mart_device_overview(scored_from(spark, data_dir)))
+    return D.soc_breakdown(M.mart_device_overview(scored_from(spark, data_dir, columns=["run_id", *M.DEVICE_KEYS, "utilization_pct"])))
 
 
 def storage_tier_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.storage_tier_breakdown(M.mart_device_overview(scored_from(spark, data_dir)))
+    return D.storage_tier_breakdown(M.mart_device_overview(scored_from(spark, data_dir, columns=["run_id", *M.DEVICE_KEYS, "utilization_pct"])))
 
 
 def detector_timeline_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.detector_timeline(M.mart_anomaly_timeline(scored_from(spark, data_dir)))
+    return D.detector_timeline(M.mart_anomaly_timeline(scored_from(spark, data_dir, columns=["run_id", TS])))
 
 
 def hourly_score_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.score_box_by_hour(scored_from(spark, data_dir))
+    return D.score_box_by_hour(materialize(standin_forest(clean_from(spark, data_dir)).select(TS, "anomaly_score")))
 
 
 def approx_hourly_score_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.approx_score_box_by_hour(scored_from(spark, data_dir))
+    return D.approx_score_box_by_hour(materialize(standin_forest(clean_from(spark, data_dir)).select(TS, "anomaly_score")))
 
 
 def root_cause_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.root_cause_breakdown(M.mart_root_cause(scored_from(spark, data_dir)))
+    return D.root_cause_breakdown(M.mart_root_cause(scored_from(spark, data_dir, columns=["run_id"])))
 
 
 def cause_score_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored_from(spark, data_dir)
+    s = scored_from(spark, data_dir, columns=["run_id"])
     return D.score_box_by_cause(s, M.mart_root_cause(s))
 
 
 def spike_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.flag_heatmap(scored_from(spark, data_dir))
+    return D.flag_heatmap(scored_from(spark, data_dir, columns=[TS, "latency_spike", "latency_trend_flag"]))
 
 
 
@@ -452,7 +501,7 @@ def cause_vs_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.fleet import detector_recall
 
-    detected = detect(featured_from(spark, data_dir), forest="train")
+    detected = detect(featured_from(spark, data_dir, [*DETECTOR_TABLE_COLUMNS, "run_id", "device_id", TS]), forest="train")
     return detector_recall(_with_scenario(spark, data_dir, detected))
 
 
@@ -465,8 +514,6 @@ def firmware_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ dirty test copies
 def _clean_with_count(spark: SparkSession, data_dir: str):
-    from ..session import materialize
-
     clean = materialize(clean_from(spark, data_dir))
     return clean, clean.count()
 

@@ -70,6 +70,11 @@ CASES = {
     "fault_window_latency_profile": (V.fault_window_profile, R.FAULT_WINDOW_LATENCY_PROFILE),
     "root_cause_vs_injected_faults": (V.cause_vs_faults, R.ROOT_CAUSE_VS_INJECTED_FAULTS),
     "anomaly_rate_by_firmware": (V.firmware_rates, R.ANOMALY_RATE_BY_FIRMWARE),
+    "rolling_stats_by_device_time": (V.device_time_rolling, R.ROLLING_STATS_BY_DEVICE_TIME),
+    "landing_order_ts_features": (V.landing_order_features, R.LANDING_ORDER_TS_FEATURES),
+    "feature_drift_weekly": (V.weekly_drift, R.FEATURE_DRIFT_WEEKLY),
+    "incident_log": (V.incidents, R.INCIDENT_LOG),
+    "own_rules_quality_run": (V.quality_by_own_rules, R.OWN_RULES_QUALITY),
     "legacy_feed_union": (V.legacy_union, R.LEGACY_FEED_UNION),
     "legacy_quality_run": (V.legacy_job, R.LEGACY_QUALITY_RUN),
 }
@@ -88,7 +93,7 @@ def test_matches_reference_sql(spark, small_dir, con, name):
     assert differences(got, want) == []
 
 
-@pytest.mark.parametrize("name", ["clean_telemetry", "build_features", "scored_telemetry", "dq_near_duplicates", "rolling_stats_by_device"])
+@pytest.mark.parametrize("name", ["clean_telemetry", "build_features", "scored_telemetry", "dq_near_duplicates", "rolling_stats_by_device", "rolling_stats_by_device_time", "feature_drift_weekly", "incident_log"])
 def test_matches_reference_sql_mid_scale(spark, mid_dir, name):
     query, sql = CASES[name]
     got = query(spark, mid_dir).toPandas()
