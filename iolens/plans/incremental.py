@@ -1,39 +1,32 @@
-"""Incremental maintenance of the cleaned table and of the hourly anomaly timeline.
+"""Incremental maintenance of the cleaned telemetry table.
 
 ``KeyedCleanTable`` merges batches of landed rows into the cleaned table on the
-``(device_id, event_ts)`` key, first arrival winning, exactly once:
-
-* A batch's first row per key is found with an aggregate, then keys already
-  decided by earlier batches are removed with a NULL-safe anti-join. Only
-  decided keys whose ``event_ts`` lies in the batch's own time range can
-  match, so that range is pushed into the key scan.
-* Every batch writes into a fresh attempt folder and becomes visible only when
-  its commit marker names that attempt. A batch that was already committed is
-  skipped, so a replay after a stop changes nothing; a crashed attempt is never
-  read. Nothing is ever deleted.
-* Keys whose first row was dropped (no event time or write latency) are still
-  recorded as decided, so later rows can never take their place.
-
-``TimelineRefresher`` keeps the hourly timeline current: after each batch it
-recomputes the timeline from the cleaned table, replaces only the hours whose
-row changed (or vanished) and records the last merged ``record_id`` so a
-restarted job resumes where it stopped.
+``(device_id, event_ts)`` key, exactly once and in any order:
+
+* The lowest ``record_id`` of a key wins. Keys are stored with the row that decided them, so
+  a row that comes later but landed earlier reopens its key: the row in the table is taken
+  back and the new one stands in its place.
+* Keys whose first row was dropped (no event time or write latency) are recorded as
+  decided too, so rows that landed later never take their place.
+* Rows and keys are stored by event date. A batch reads the decided keys of its own dates
+  only, so a few clock faults years away cost two more dates, not the whole history.
+* Every batch writes into a fresh folder and becomes visible with one empty marker file that
+  names the batch and the folder. A batch that was committed is skipped, so a replay after a
+  stop changes nothing; an unfinished attempt is never read. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import KEY_COLUMNS, ROW_ID, TS
 from ..operators.cleaning import CLEAN_COLUMNS, clamp_ranges, coerce, drop_incomplete, fill_unknown
-from ..operators.marts import mart_anomaly_timeline
-from ..session import materialize
-from ..sources.publish import exists, list_names, publish, read_published, read_text, touch, write_text
-from .scoring import featured_table, scored_table
+from ..sources.publish import list_names, touch
 
 CLEAN_SCHEMA = (
     "record_id bigint, run_id string, event_ts timestamp, device_id string, device_name string, storage_tier string, "
@@ -42,17 +35,16 @@ CLEAN_SCHEMA = (
     "cpu_usage_pct double, memory_usage_pct double, io_wait_pct double, host_writes_mb double, nand_writes_mb double, "
     "thermal_throttling_events double"
 )
-KEY_SCHEMA = "device_id string, event_ts timestamp"
-QUARANTINE_SCHEMA = "record_id bigint, reason string, event_ts timestamp, ingested_at timestamp, source_file string"
+DATE = "event_date"
+KEY_SCHEMA = "device_id string, event_ts timestamp, record_id bigint, event_date date"
+QUARANTINE_SCHEMA = f"{CLEAN_SCHEMA}, reason string, ingested_at timestamp, source_file string"
+LATE = "late"
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
+def on_dates(dates: Sequence[date | None]) -> Column:
+    """Rows of the given event dates; None stands for rows without an event time."""
+    known = F.col(DATE).isin([d for d in dates if d is not None])
+    return known | F.col(DATE).isNull() if None in dates else known
 
 
 class KeyedCleanTable:
@@ -63,32 +55,39 @@ class KeyedCleanTable:
         self.root = root.rstrip("/")
 
     # ---------------------------------------------------------------- commits
-    def _commit_path(self, batch_id: str) -> str:
-        return f"{self.root}/_commits/{batch_id}"
+    def _attempts(self) -> dict[str, str]:
+        """The attempt that counts of every committed batch: should two runs commit one batch, the first by name."""
+        attempts: dict[str, str] = {}
+        for name in list_names(self.spark, f"{self.root}/_commits"):
+            attempts.setdefault(name.rsplit("~", 1)[0], name)
+        return attempts
 
-    def committed(self, batch_id: str) -> bool:
-        return exists(self.spark, self._commit_path(batch_id))
+    def _path(self, part: str, attempt: str) -> str:
+        return f"{self.root}/{part}/attempt={attempt}"
 
-    def _attempts(self) -> list[str]:
-        names = [n for n in list_names(self.spark, f"{self.root}/_commits") if not n.startswith(".") and ".tmp-" not in n]
-        return [read_text(self.spark, self._commit_path(n)).strip() for n in names]
+    def committed(self, batch_id: str) -> bool:
+        return batch_id in self._attempts()
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{self.root}/attempts/{a}/{part}" for a in self._attempts()]
-        paths = [p for p in paths if exists(self.spark, p)]
+    def _read(self, part: str, schema: str, batch_id: str | None = None) -> DataFrame:
+        paths = [self._path(part, attempt) for batch, attempt in self._attempts().items() if batch_id in (None, batch)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}").parquet(*paths).drop("attempt")
 
-    def table(self) -> DataFrame:
-        """The committed cleaned rows."""
-        return self._read("rows", CLEAN_SCHEMA)
+    def table(self, dates: Sequence[date | None] | None = None) -> DataFrame:
+        """The committed cleaned rows, of all event dates or the given ones."""
+        rows, taken_back = self._read("rows", f"{CLEAN_SCHEMA}, {DATE} date"), self._read("taken_back", f"record_id bigint, {DATE} date")
+        if dates is not None:
+            rows, taken_back = rows.where(on_dates(dates)), taken_back.where(on_dates(dates))
+        return rows.join(taken_back.select(ROW_ID), ROW_ID, "left_anti").select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+        """Parsed rows that were held back and not released since, with the reason."""
+        return self._read("quarantine", QUARANTINE_SCHEMA).join(self._read("released", "record_id bigint"), ROW_ID, "left_anti")
 
-    def decided_keys(self) -> DataFrame:
-        return self._read("keys", KEY_SCHEMA)
+    def decided_keys(self, batch_id: str | None = None) -> DataFrame:
+        """Keys with the row that decided them, of all batches or one; a reopened key has one row per decision."""
+        return self._read("keys", KEY_SCHEMA, batch_id)
 
     # ---------------------------------------------------------------- merge
     def merge(
@@ -108,69 +107,43 @@ class KeyedCleanTable:
         batch_id = str(batch_id)
         if self.committed(batch_id):
             return False
-        attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        base = f"{self.root}/attempts/{attempt}"
-        parsed = coerce(batch)
+        parsed, held = coerce(batch), None
         if quarantine is not None:
             parsed, held = quarantine(parsed)
-            held.select("record_id", "reason", TS, "ingested_at", "source_file").write.parquet(f"{base}/quarantine")
-        firsts = parsed.groupBy(*KEY_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
-        # Only decided keys with an event time inside this batch's range (or none) can collide.
-        lo, hi, has_null = firsts.agg(F.min(TS), F.max(TS), F.max(F.col(TS).isNull().cast("int"))).first()
-        decided = self.decided_keys()
-        in_range = F.col(TS).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
-        if has_null:
-            in_range = in_range | F.col(TS).isNull()
-        new_keys = null_safe_anti_join(firsts, decided.where(in_range))
-        kept = parsed.join(new_keys.select(ROW_ID), ROW_ID, "left_semi")
-        rows = fill_unknown(clamp_ranges(drop_incomplete(kept))).select(*CLEAN_COLUMNS)
-        rows.write.parquet(f"{base}/rows")
-        new_keys.select(*KEY_COLUMNS).sortWithinPartitions(TS).write.parquet(f"{base}/keys")
-        write_text(self.spark, self._commit_path(batch_id), attempt)
+        self._commit(batch_id, parsed, held=held)
         return True
 
+    def backfill(self, reason: str = LATE) -> bool:
+        """Merge the rows held back for ``reason`` as if they had come in time; returns False when there are none.
 
-class TimelineRefresher:
-    """The hourly anomaly timeline kept current as batches of landed rows arrive."""
+        They leave the quarantine in the same commit; rows held back for other reasons stay.
+        """
+        released = self.quarantine().where(F.col("reason") == reason)
+        bounds = released.agg(F.min(ROW_ID), F.max(ROW_ID), F.count(ROW_ID)).first()
+        if not bounds[2]:
+            return False
+        self._commit(f"{reason}-{'-'.join(map(str, bounds))}", released, released=released.select(ROW_ID))
+        return True
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.clean = KeyedCleanTable(spark, f"{self.root}/clean")
-
-    def last_merged(self) -> int | None:
-        """The highest record_id already merged into the timeline, from append-only progress markers."""
-        marks = [n for n in list_names(self.spark, f"{self.root}/progress") if n.isdigit()]
-        return int(max(marks)) if marks else None
-
-    def target(self) -> DataFrame:
-        return read_published(self.spark, self.root, "timeline")
-
-    def refresh(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch and replace the hours whose timeline row changed; returns the changed hours."""
-        top = batch.agg(F.max(ROW_ID)).first()[0]
-        last = self.last_merged()
-        if top is None or (last is not None and top <= last):
-            return self.spark.createDataFrame([], "hour_bucket timestamp")
-        self.clean.merge(batch)
-        # One row per hour: small, and read twice below, so it is written once.
-        fresh = materialize(mart_anomaly_timeline(scored_table(featured_table(self.clean.table()))))
-        cols = fresh.columns
-        try:
-            old = self.target()
-        except FileNotFoundError:
-            old = self.spark.createDataFrame([], fresh.schema)
-        o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
-        both = fresh.join(o, F.col("hour_bucket") == F.col("_o_hour_bucket"), "full")
-        same = None
-        for c in cols:
-            e = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-            same = e if same is None else same & e
-        changed = materialize(
-            both.where(~same).select(F.coalesce(F.col("hour_bucket"), F.col("_o_hour_bucket")).alias("hour_bucket"))
-        )
-        keep = old.join(changed, "hour_bucket", "left_anti")
-        replaced = fresh.join(changed, "hour_bucket", "left_semi")
-        publish(keep.unionByName(replaced), self.root, "timeline")
-        touch(self.spark, f"{self.root}/progress/{top:020d}")
-        return changed
+    def _commit(self, batch_id: str, parsed: DataFrame, held: DataFrame | None = None, released: DataFrame | None = None) -> None:
+        attempt = f"{batch_id}~{uuid.uuid4().hex}"
+        dated = lambda rows: rows.withColumn(DATE, F.to_date(TS))
+
+        firsts = dated(parsed.groupBy(*KEY_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID)))
+        # One value per day of event times.
+        dates = [r[0] for r in firsts.select(DATE).distinct().collect()]
+        decided = self.decided_keys().where(on_dates(dates)).groupBy(*KEY_COLUMNS).agg(F.min(ROW_ID).alias("decided_by"))
+        known = decided.select("decided_by", *[F.col(k).alias(f"known_{k}") for k in KEY_COLUMNS])
+        same_key = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in KEY_COLUMNS]
+        won = firsts.join(known, same_key, "left").where(F.col("decided_by").isNull() | (F.col(ROW_ID) < F.col("decided_by")))
+        won.select(*KEY_COLUMNS, ROW_ID, "decided_by", DATE).hint("rebalance", DATE).write.partitionBy(DATE).parquet(self._path("keys", attempt))
+
+        won = self.spark.read.schema(f"{KEY_SCHEMA}, decided_by bigint").parquet(self._path("keys", attempt))
+        rows = fill_unknown(clamp_ranges(drop_incomplete(parsed.join(won.select(ROW_ID), ROW_ID, "left_semi")))).select(*CLEAN_COLUMNS)
+        dated(rows).hint("rebalance", DATE).write.partitionBy(DATE).parquet(self._path("rows", attempt))
+        reopened = won.where(F.col("decided_by").isNotNull()).select(F.col("decided_by").alias(ROW_ID), DATE)
+        reopened.write.parquet(self._path("taken_back", attempt))
+        nothing = self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        (nothing if held is None else held.select(*nothing.columns)).write.parquet(self._path("quarantine", attempt))
+        (nothing if released is None else released).select(ROW_ID).write.parquet(self._path("released", attempt))
+        touch(self.spark, f"{self.root}/_commits/{attempt}")

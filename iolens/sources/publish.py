@@ -48,32 +48,6 @@ def touch(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a temporary name, then rename it into place."""
-    fs = _fs(spark, path)
-    final = _path(spark, path)
-    tmp = _path(spark, f"{path}.tmp-{uuid.uuid4().hex}")
-    fs.mkdirs(final.getParent())
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, final):
-        raise IOError(f"could not commit {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs = _fs(spark, path)
-    stream = fs.open(_path(spark, path))
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     commits = list_names(spark, f"{root}/{name}/_commits")
     if not commits:

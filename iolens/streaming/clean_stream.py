@@ -1,17 +1,16 @@
 """Cleaning landed telemetry as a stream, in arrival order.
 
 Each micro-batch is parsed, rows that cannot be trusted in arrival order are
-quarantined (no parseable event time, or an event time more than two hours
-before or five minutes after the row's arrival), and the rest are merged
-into the cleaned table by :class:`KeyedCleanTable`: the first arrival of a
+quarantined (no parseable event time, an event time more than five minutes after the
+row's arrival or before the year 2000, or one more than two hours before the arrival), and
+the rest are merged into the cleaned table by :class:`KeyedCleanTable`: the first arrival of a
 ``(device_id, event_ts)`` key wins and later repeats are dropped however late
 they come. The stream's checkpoint records which input each batch id covers;
 the table's commit markers make re-running a batch id after a restart a no-op,
 so a restart neither repeats nor loses rows.
 
-Because every kept row's event time lies within two hours of its arrival,
-only decided keys from that recent span can collide with a new batch, and the
-merge reads only that span of the decided-key table.
+Late rows can be merged afterwards with :func:`merge_late_rows`; rows with missing or
+faulty times stay in quarantine with their reason.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import TS
-from ..plans.incremental import KeyedCleanTable
+from ..operators.quality import OLDEST
+from ..plans.incremental import LATE, KeyedCleanTable
 from ..sources.landing import LANDED_SCHEMA
 
 LATE_SECONDS = 2 * 3600
@@ -35,7 +35,8 @@ def quarantine_split(parsed: DataFrame, late_s: int = LATE_SECONDS, early_s: int
     lag = F.unix_micros("ingested_at") - F.unix_micros(TS)
     reason = (
         F.when(F.col(TS).isNull(), F.lit("missing_event_ts"))
-        .when(lag > F.lit(late_s * 1_000_000), F.lit("late"))
+        .when(F.col(TS) < F.lit(OLDEST), F.lit("clock_fault"))
+        .when(lag > F.lit(late_s * 1_000_000), F.lit(LATE))
         .when(lag < F.lit(-early_s * 1_000_000), F.lit("clock_fault"))
     )
     tagged = parsed.withColumn("reason", reason)
@@ -77,3 +78,19 @@ def start_stream_clean(
 
 def cleaned_table(spark: SparkSession, table_root: str) -> DataFrame:
     return KeyedCleanTable(spark, table_root).table()
+
+
+def merge_late_rows(spark: SparkSession, table_root: str) -> bool:
+    """Bring the rows held back for lateness into the cleaned table; False when there were none.
+
+    The table is then what cleaning all rows but the faulty ones at once would give.
+    """
+    return KeyedCleanTable(spark, table_root).backfill(LATE)
+
+
+def quarantine_summary(quarantined: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per arrival day and reason: the rows held back, and their share of all rows that landed that day."""
+    day = F.to_date("ingested_at").alias("arrival_date")
+    held = quarantined.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("rows"))
+    arrived = landed.groupBy(day).agg(F.count(F.lit(1)).alias("landed"))
+    return held.join(arrived, "arrival_date").select("arrival_date", "reason", "rows", (F.col("rows") / F.col("landed")).alias("share"))
