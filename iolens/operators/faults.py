@@ -1,11 +1,12 @@
 """Fault injection: make dirty test copies of cleaned telemetry.
 
 Each rule changes exactly ``k`` rows chosen by a seeded hash of the row id, so
-the same seed gives the same table on any cluster, partitioning or retry. The
-rows with the ``k`` smallest hashes are found by numbering the (rule, hash)
-pairs with the range-partitioned sort of :mod:`ordered`, so even a rule that
-touches millions of rows never gathers them in one task. Random values come
-from further seeded hashes of the row id and the column.
+the same seed gives the same table on any cluster, partitioning or retry. Hashes are
+uniform, so it is known beforehand where the ``k``-th smallest lies but for a narrow band.
+One pass counts the rows below the band, and only the rows inside it, about the square
+root of ``k``, are ranked to find the exact cut-off. Picking is then a comparison within each
+row, without a join or a sort. Random values come from further seeded hashes of the row
+id and the column.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import NUMERIC_COLUMNS, ROW_ID, TELEMETRY_COLUMNS, TS
@@ -77,51 +79,56 @@ def exact_count(n: int, fraction: float) -> int:
     return min(n, max(1, int(math.floor(n * fraction))))
 
 
-def pick_rows(df: DataFrame, rules: Mapping[str, int], seed: int, row_id: str = ROW_ID) -> DataFrame:
-    """(row_id, rule, rank) for the ``k`` rows of each rule with the smallest seeded hash.
-
-    Rules pick independently; within a rule the rows are distinct. ``rank`` is
-    the row's 0-based place in its rule's hash order.
-    """
-    spark = df.sparkSession
-    names = list(rules)
-    # One row per rule: bounded by the rule list.
-    rule_df = spark.createDataFrame([(r, i, int(rules[r])) for i, r in enumerate(names)], "rule string, _rule_no int, _k long")
-    long = df.select(row_id).crossJoin(F.broadcast(rule_df)).withColumn("_h", seeded_hash(seed, "_rule_no", row_id))
-    numbered = number_rows(long, ["_h", row_id], ["_rule_no"])
-    starts = numbered.groupBy("_rule_no").agg(F.min(POS).alias("_start"))
-    ranked = numbered.join(F.broadcast(starts), "_rule_no").withColumn("rank", F.col(POS) - F.col("_start"))
-    return ranked.where(F.col("rank") < F.col("_k")).select(row_id, "rule", "rank")
-
-
-def _picked_sets(df: DataFrame, rules: Mapping[str, int], seed: int) -> DataFrame:
-    picks = pick_rows(df, rules, seed)
-    return picks.groupBy(ROW_ID).agg(F.collect_set("rule").alias("_rules"))
+def _at_share(share: float) -> int:
+    """The 64-bit hash below which the given share of all hashes lies."""
+    return min(2**63 - 1, max(-(2**63), int(-(2**63) + share * 2**64)))
 
 
-def _with_picks(df: DataFrame, rules: Mapping[str, int], seed: int) -> DataFrame:
-    sets = _picked_sets(df, rules, seed)
-    return df.join(sets, ROW_ID, "left").withColumn("_rules", F.coalesce(F.col("_rules"), F.array().cast("array<string>")))
+def hash_cutoffs(df: DataFrame, wanted: Sequence[tuple[int, int]], seed: int, n: int, row_id: str = ROW_ID) -> list[tuple[int, int]]:
+    """For every (draw, k), the hash and the id of the row with the k-th smallest hash of that draw.
 
-
-def _picked(rule: str):
-    return F.array_contains(F.col("_rules"), F.lit(rule))
+    ``df`` has ``n`` rows with unique ids, and k lies between 1 and n.
+    """
+    found: dict[int, tuple[int, int]] = {}
+    width = 8.0
+    while len(found) < len(wanted):
+        bands = {}
+        for i, (draw, k) in enumerate(wanted):
+            if i not in found:
+                margin = width * math.sqrt(k) + width
+                bands[i] = (seeded_hash(seed, draw, row_id), _at_share((k - margin) / n), _at_share((k + margin) / n))
+        below = df.agg(*[F.count_if(h < F.lit(low)).alias(str(i)) for i, (h, low, _) in bands.items()]).first()
+        inside = [F.struct(F.lit(i).alias("i"), F.when((h >= F.lit(low)) & (h <= F.lit(high)), h).alias("h")) for i, (h, low, high) in bands.items()]
+        near = df.select(F.col(row_id).alias("id"), F.inline(F.array(*inside))).where(F.col("h").isNotNull())
+        place = F.row_number().over(Window.partitionBy("i").orderBy("h", "id"))
+        exact = F.create_map(*[F.lit(x) for i in bands for x in (i, wanted[i][1] - below[str(i)])])
+        for row in near.withColumn("place", place).where(F.col("place") == exact[F.col("i")]).collect():
+            found[row["i"]] = (row["h"], row["id"])
+        width *= 8
+    return [found[i] for i in range(len(wanted))]
+
+
+def _up_to(draw: int, cutoff: tuple[int, int], seed: int) -> Column:
+    h = seeded_hash(seed, draw, ROW_ID)
+    return (h < F.lit(cutoff[0])) | ((h == F.lit(cutoff[0])) & (F.col(ROW_ID) <= F.lit(cutoff[1])))
+
+
+def picks(df: DataFrame, names: Sequence[str], k: int, seed: int, n: int) -> dict[str, Column]:
+    """For every name a condition that holds for exactly ``k`` random rows, drawn independently."""
+    if not k:
+        return {name: F.lit(False) for name in names}
+    cutoffs = hash_cutoffs(df, [(draw, k) for draw in range(len(names))], seed, n)
+    return {name: _up_to(draw, cutoffs[draw], seed) for draw, name in enumerate(names)}
 
 
 def inject_scenarios(df: DataFrame, seed: int = 42, n: int | None = None) -> DataFrame:
     """Plant the four bottleneck scenarios into disjoint row sets; ``scenario`` records the truth."""
     n = df.count() if n is None else n
     counts = {s: exact_count(n, spec["fraction"]) for s, spec in SCENARIOS.items()}
-    total = min(n, sum(counts.values()))
-    ranked = pick_rows(df, {"scenario": total}, seed).select(ROW_ID, "rank")
-    out = df.join(ranked, ROW_ID, "left")
-    scen = None
-    lo = 0
-    for s, k in counts.items():
-        cond = (F.col("rank") >= lo) & (F.col("rank") < lo + k)
-        scen = F.when(cond, F.lit(s)) if scen is None else scen.when(cond, F.lit(s))
-        lo += k
-    out = out.withColumn("scenario", scen.otherwise(F.lit("none")))
+    # One draw orders the rows; each scenario takes the next stretch of that order.
+    ends = [min(n, end) for end in accumulate(counts.values())]
+    cutoffs = hash_cutoffs(df, [(0, end) for end in ends], seed, n) if n else []
+    out = df.withColumn("scenario", F.coalesce(*[F.when(_up_to(0, cutoff, seed), F.lit(s)) for s, cutoff in zip(counts, cutoffs)], F.lit("none")))
     new_vals = {}
     for j, c in enumerate(SCENARIO_COLUMNS):
         e = F.col(c)
@@ -130,7 +137,7 @@ def inject_scenarios(df: DataFrame, seed: int = 42, n: int | None = None) -> Dat
                 lo_v, hi_v = spec[c]
                 e = F.when(F.col("scenario") == s, uniform_between(seed, lo_v, hi_v, ROW_ID, 100 + j)).otherwise(e)
         new_vals[c] = e
-    return out.withColumns(new_vals).drop("rank")
+    return out.withColumns(new_vals)
 
 
 def inject_nulls(df: DataFrame, seed: int = 42, fraction: float = 0.06, columns: Sequence[str] = TELEMETRY_COLUMNS, n: int | None = None) -> DataFrame:
@@ -138,8 +145,7 @@ def inject_nulls(df: DataFrame, seed: int = 42, fraction: float = 0.06, columns:
     n = df.count() if n is None else n
     cols = [c for c in columns if c in df.columns]
     k = exact_count(n, fraction)
-    out = _with_picks(df, {f"null:{c}": k for c in cols}, seed)
-    return out.withColumns({c: F.when(_picked(f"null:{c}"), F.lit(None).cast(dict(df.dtypes)[c])).otherwise(F.col(c)) for c in cols}).drop("_rules")
+    return df.withColumns({c: F.when(~picked, F.col(c)) for c, picked in picks(df, cols, k, seed, n).items()})
 
 
 def numbers_as_text(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -153,9 +159,8 @@ def inject_bad_tokens(df: DataFrame, seed: int = 42, fraction: float = 0.03, col
     cols = [c for c in columns if c in df.columns]
     k = exact_count(n, fraction)
     text = numbers_as_text(df, cols)
-    out = _with_picks(text, {f"token:{c}": k for c in cols}, seed)
     tokens = {c: BAD_TOKENS[int(xx_index(seed, 200 + i, len(BAD_TOKENS)))] for i, c in enumerate(cols)}
-    return out.withColumns({c: F.when(_picked(f"token:{c}"), F.lit(tokens[c])).otherwise(F.col(c)) for c in cols}).drop("_rules")
+    return text.withColumns({c: F.when(picked, F.lit(tokens[c])).otherwise(F.col(c)) for c, picked in picks(df, cols, k, seed, n).items()})
 
 
 def xx_index(seed: int, salt: int, size: int) -> int:
@@ -169,8 +174,7 @@ def inject_out_of_range(df: DataFrame, seed: int = 42, fraction: float = 0.02, v
     n = df.count() if n is None else n
     cols = [c for c in values if c in df.columns]
     k = exact_count(n, fraction)
-    out = _with_picks(df, {f"range:{c}": k for c in cols}, seed)
-    return out.withColumns({c: F.when(_picked(f"range:{c}"), F.lit(values[c])).otherwise(F.col(c)) for c in cols}).drop("_rules")
+    return df.withColumns({c: F.when(picked, F.lit(values[c])).otherwise(F.col(c)) for c, picked in picks(df, cols, k, seed, n).items()})
 
 
 def inject_bad_categories(df: DataFrame, seed: int = 42, fraction: float = 0.03, pools: Mapping[str, Sequence[str]] = BAD_CATEGORIES, n: int | None = None) -> DataFrame:
@@ -178,9 +182,8 @@ def inject_bad_categories(df: DataFrame, seed: int = 42, fraction: float = 0.03,
     n = df.count() if n is None else n
     cols = [c for c in pools if c in df.columns]
     k = exact_count(n, fraction)
-    out = _with_picks(df, {f"category:{c}": k for c in cols}, seed)
     chosen = {c: pools[c][xx_index(seed, 300 + i, len(pools[c]))] for i, c in enumerate(cols)}
-    return out.withColumns({c: F.when(_picked(f"category:{c}"), F.lit(chosen[c])).otherwise(F.col(c)) for c in cols}).drop("_rules")
+    return df.withColumns({c: F.when(picked, F.lit(chosen[c])).otherwise(F.col(c)) for c, picked in picks(df, cols, k, seed, n).items()})
 
 
 def iso_text(c: str) -> F.Column:
@@ -197,9 +200,8 @@ def inject_bad_timestamps(df: DataFrame, seed: int = 42, fraction: float = 0.02,
     """Event times become ISO text; exactly k random rows get an unparseable token."""
     n = df.count() if n is None else n
     k = exact_count(n, fraction)
-    out = _with_picks(df, {f"time:{column}": k}, seed)
     text = iso_text(column) if dict(df.dtypes)[column] != "string" else F.col(column)
-    return out.withColumn(column, F.when(_picked(f"time:{column}"), F.lit(BAD_TIMESTAMP)).otherwise(text)).drop("_rules")
+    return df.withColumn(column, F.when(picks(df, [column], k, seed, n)[column], F.lit(BAD_TIMESTAMP)).otherwise(text))
 
 
 def inject_duplicates(df: DataFrame, seed: int = 42, fraction: float = 0.03, n: int | None = None) -> DataFrame:
@@ -209,15 +211,9 @@ def inject_duplicates(df: DataFrame, seed: int = 42, fraction: float = 0.03, n:
     base = df.withColumn("copy_of", F.lit(None).cast("long"))
     if k == 0:
         return base
-    max_id = df.agg(F.max(ROW_ID)).first()[0]
-    picks = pick_rows(df, {"duplicate": k}, seed).select(ROW_ID, "rank")
-    copies = (
-        df.join(picks, ROW_ID)
-        .withColumn("copy_of", F.col(ROW_ID))
-        .withColumn(ROW_ID, F.lit(int(max_id) + 1) + F.col("rank"))
-        .drop("rank")
-    )
-    return base.unionByName(copies.select(*base.columns))
+    low, high = df.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
+    picked = base.where(picks(df, ["copy"], k, seed, n)["copy"])
+    return base.unionByName(picked.withColumns({"copy_of": F.col(ROW_ID), ROW_ID: F.col(ROW_ID) + F.lit(high - low + 1)}))
 
 
 def shuffle_rows(df: DataFrame, seed: int = 42) -> DataFrame:
@@ -246,7 +242,5 @@ def _tokens_then_out_of_range(df: DataFrame, seed: int, n: int) -> DataFrame:
     text = inject_bad_tokens(df, seed + 2, n=n)
     cols = [c for c in OUT_OF_RANGE if c in text.columns]
     k = exact_count(n, 0.02)
-    out = _with_picks(text, {f"range:{c}": k for c in cols}, seed + 3)
-    return out.withColumns(
-        {c: F.when(_picked(f"range:{c}"), F.lit(str(OUT_OF_RANGE[c]))).otherwise(F.col(c)) for c in cols}
-    ).drop("_rules")
+    drawn = picks(df, cols, k, seed + 3, n)
+    return text.withColumns({c: F.when(drawn[c], F.lit(str(OUT_OF_RANGE[c]))).otherwise(F.col(c)) for c in cols})

@@ -76,3 +76,24 @@ def test_corrupt_table_reports_defects(clean):
     assert sum(r.violations for r in Q.dq_category_violations(dirty).collect()) > 0
     assert Q.dq_timestamp_checks(dirty).first().parsed_pct < 100
     assert Q.dq_exact_duplicates(Q.coerced_table(dirty, keep_id=False)).first()[0] > 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 50, 5000])
+def test_picks_are_exact_and_need_no_shuffle(spark, n):
+    ids = spark.range(7, 7 + 3 * n, 3).withColumnRenamed("id", "record_id")
+    for k in {1, n // 2 or 1, n}:
+        drawn = X.picks(ids, ["a", "b"], k, 5, n)
+        found = ids.select(*[F.count_if(picked).alias(name) for name, picked in drawn.items()]).first()
+        assert tuple(found) == (k, k)
+    planted = X.inject_nulls(ids.withColumn("device_id", F.lit("x")), n=n)
+    assert "Exchange" not in planted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_other_planted_values_are_exact(clean):
+    df, n = clean
+    known = df.withColumns({c: F.lit(1.0) for c in X.OUT_OF_RANGE} | {c: F.lit("fine") for c in X.BAD_CATEGORIES})
+    high = X.inject_out_of_range(known, 2, n=n)
+    assert all(high.where(F.col(c) != 1.0).count() == X.exact_count(n, 0.02) for c in X.OUT_OF_RANGE)
+    wrong = X.inject_bad_categories(known, 2, n=n)
+    assert all(wrong.where(F.col(c) != "fine").count() == X.exact_count(n, 0.03) for c in X.BAD_CATEGORIES)
+    assert X.inject_bad_timestamps(known, 2, n=n).where(F.col("event_ts") == X.BAD_TIMESTAMP).count() == X.exact_count(n, 0.02)
