@@ -117,7 +117,9 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, per_class: int = T
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
     own = texts.select("doc_id", "text")
-    confirmed = sample_per_class(own.join(marks.where("toxic = 1"), "doc_id"), "toxic", per_class)
+    # Ids are drawn before texts are touched; there are about per_class of them at most.
+    examples = sample_per_class(marks.where("toxic = 1"), "toxic", per_class)
+    confirmed = own.join(F.broadcast(examples), "doc_id").select("doc_id", "text", "toxic")
     others = sample_per_class(own.withColumn("toxic", F.lit(0)), "toxic", per_class)
     drawn = confirmed.unionByName(others).groupBy("toxic", F.xxhash64("text").alias("row"))
     once = drawn.agg(F.first("text").alias("text"))
