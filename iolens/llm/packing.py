@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from iolens.llm.tokens import token_ids, vocabulary_path
 from iolens.session import materialize
@@ -107,9 +108,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to pieces (length from 1 to capacity, doc_id, piece, ...).
 
     Every row is placed once, repeated rows included; offsets run gapless from 0 in each
-    sequence. An empty table stays empty.
+    sequence. An empty table stays empty. Binary columns, such as token ids, wait aside
+    while the pieces are placed, and are attached at the end.
     """
-    pieces = materialize(pieces)
+    columns = pieces.columns
+    aside = [f.name for f in pieces.schema if isinstance(f.dataType, BinaryType)]
+    if aside:
+        whole = materialize(pieces.withColumn("piece_row", F.monotonically_increasing_id()))
+        pieces = whole.drop(*aside)
+    else:
+        pieces = materialize(pieces)
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = plan_sequences(histogram, capacity)
     # Pieces of one length are numbered in groups of bounded size, each continuing the one before.
@@ -136,4 +144,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequences[run] + nth // shares[run], "offset": offsets[run] + nth % shares[run] * length.to_numpy()})
 
     placed = numbered.withColumn("place", place("length", "rank"))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    placed = placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    if aside:
+        placed = placed.join(whole.select("piece_row", *aside), "piece_row")
+    return placed.select(*columns, "sequence_id", "offset")

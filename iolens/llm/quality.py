@@ -173,7 +173,8 @@ def train_quality_model(docs: DataFrame, per_side: int = TRAINING_TEXTS_PER_SIDE
 
     # A text has few of the features, so only those it has travel to the driver.
     schema = "doc_id long, votes array<int>, places array<int>, values array<float>"
-    sample = texts.join(drawn, "doc_id").mapInPandas(featurize, schema).toPandas().sort_values("doc_id")
+    # There are about per_side drawn texts on either side at most.
+    sample = texts.join(F.broadcast(drawn), "doc_id").mapInPandas(featurize, schema).toPandas().sort_values("doc_id")
     x = np.zeros((len(sample), FEATURES), dtype=np.float32)
     for row, places, values in zip(x, sample["places"], sample["values"]):
         row[places] = values

@@ -8,6 +8,8 @@ boilerplate.
 Pages written independently hardly ever agree in a whole line, while a menu or banner may
 belong to one section of a site only. A line on more than a hundredth of the pages is
 therefore taken as the site's own; on small sites the least number of pages decides.
+Menus and banners also keep their place: at the top or end of a page, or beside the same
+other line. A line whose neighbours differ from page to page, such as ``else:`` in code, is content.
 """
 
 from __future__ import annotations
@@ -20,32 +22,45 @@ from iolens.session import materialize
 
 BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
+# The share of a line's pages on which it has the same neighbour, above or below.
+STEADY_SHARE = 0.5
 _LINE_END = "\n"
 
 
 def _line_keys(text):
-    """One hash per line; blank lines have none, so they are never boilerplate."""
-    return F.transform(F.split(text, _LINE_END), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """One hash per line that isn't blank."""
+    return F.transform(F.filter(F.split(text, _LINE_END), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(F.trim(line)))
+
+
+def _neighbours(keys):
+    """(key, side, beside) for every line: the lines above and below it, null at the edges of the page."""
+    beside = lambda side, step: F.transform(
+        keys, lambda key, i: F.struct(key.alias("key"), F.lit(side).alias("side"), F.get(keys, i + step).alias("beside"))
+    )
+    return F.array_distinct(F.concat(beside("above", -1), beside("below", 1)))
 
 
 def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """(host, line_keys): the hashes of the lines found on more than `ratio` of a host's pages.
+    """(host, line_keys): the hashes of the lines found on more than `ratio` of a host's pages, in a steady place.
 
     pages needs doc_id and text. A line must also be on `least_pages` pages that are no near
-    duplicates of each other. Null hosts and texts are left out.
+    duplicates of each other. Null hosts and texts are left out, and so are blank lines.
     """
     known = pages.where(F.col(host).isNotNull() & F.col("text").isNotNull())
     groups = text_groups(known.select("doc_id", "text")).withColumnRenamed("text_key", "page")
     distinct = (
-        known.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(_line_keys(F.col("text"))).alias("keys"))
+        known.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), _line_keys(F.col("text")).alias("keys"))
         .groupBy("host", "page")
         .agg(F.first("keys").alias("keys"))
     )
     grouped = materialize(distinct.join(groups, "page").select("host", "group", "keys"))
     totals = grouped.groupBy("host").agg(F.count_distinct("group").alias("pages"))
-    counted = grouped.select("host", "group", F.explode("keys").alias("key")).where("key is not null").groupBy("host", "key").agg(F.count_distinct("group").alias("on_pages"))
-    frequent = counted.where(F.col("on_pages") >= least_pages).join(totals, "host").where(F.col("on_pages") > ratio * F.col("pages"))
-    return frequent.groupBy("host").agg(F.collect_set("key").alias("line_keys"))
+    counted = grouped.select("host", "group", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count_distinct("group").alias("on_pages"))
+    frequent = materialize(counted.where(F.col("on_pages") >= least_pages).join(totals, "host").where(F.col("on_pages") > ratio * F.col("pages")))
+
+    places = grouped.select("host", "group", F.inline(_neighbours(F.col("keys")))).join(frequent.select("host", "key", "on_pages"), ["host", "key"])
+    steady = places.groupBy("host", "key", "on_pages", "side", "beside").agg(F.count_distinct("group").alias("there")).where(F.col("there") >= STEADY_SHARE * F.col("on_pages"))
+    return steady.groupBy("host").agg(F.collect_set("key").alias("line_keys"))
 
 
 def drop_site_lines(pages: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:

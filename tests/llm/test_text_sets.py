@@ -172,3 +172,12 @@ def test_near_duplicates_among_texts_on_one_template(spark):
         texts[i + 1] = " ".join(template + (own[:3] + words(rng, 15) if i % 200 == 0 else words(rng, 18)))
     got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got if not r.kept} == {1: 0, 201: 200, 401: 400}
+
+
+def test_lines_of_code_are_no_site_lines(spark):
+    rng = random.Random(9)
+    line = lambda: " ".join(words(rng, 3))
+    code = lambda: [line(), "else:", line(), line(), "return None", line()]
+    pages = {i: ["Home", "Menu", *code(), *code(), "Imprint"] for i in range(80)}
+    docs = spark.createDataFrame([(i, "a", "\n".join(own)) for i, own in pages.items()], "doc_id long, source string, text string")
+    assert {r.doc_id: r.text.split("\n") for r in drop_site_lines(docs).collect()} == {i: own[2:-1] for i, own in pages.items()}
