@@ -84,9 +84,9 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, st
     """Weights (bias last) minimising the non-negative positive-unlabelled logistic risk.
 
     risk = prior * E_toxic[loss(+)] + max(0, E_unlabelled[loss(-)] - prior * E_toxic[loss(-)]).
+    The last column of both tables is the constant 1.
     """
-    one = lambda x: np.hstack([x, np.ones((len(x), 1))])
-    p, u = one(toxic), one(unlabelled)
+    p, u = toxic, unlabelled
     w = np.zeros(p.shape[1])
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
@@ -115,7 +115,7 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, per_class: int = T
     in each set. Without any toxic example every score is 0.
     """
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
+    spark, prior = texts.sparkSession, marks.agg(F.avg("toxic")).first()[0] or 0.0
     own = texts.select("doc_id", "text")
     # Ids are drawn before texts are touched; there are about per_class of them at most.
     examples = sample_per_class(marks.where("toxic = 1"), "toxic", per_class)
@@ -140,14 +140,20 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, per_class: int = T
         .toPandas()["term"]
         .tolist()
     )
-    known = F.array(*[F.lit(term) for term in vocabulary]).cast("array<string>")
-    held = found.select("row", "toxic", F.array_intersect("terms", known).alias("terms")).toPandas().sort_values(["row", "toxic"])
-    at = {term: i for i, term in enumerate(vocabulary)}
-    x = np.zeros((len(held), len(vocabulary)))
-    for i, own in enumerate(held["terms"]):
-        x[i, [at[term] for term in own]] = 1
-    toxic = held["toxic"].to_numpy() == 1
-    w = fit_non_negative(x[toxic], x[~toxic], prior)
+    # Only numbers travel to the driver: which terms each text has.
+    places = spark.createDataFrame(list(enumerate(vocabulary)), "place int, term string")
+    held = found.select("row", "toxic", F.explode("terms").alias("term")).join(F.broadcast(places), "term").select("row", "toxic", "place").toPandas()
+    texts_of = found.select("row", "toxic").toPandas()
+
+    def table(toxic: int) -> np.ndarray:
+        rows = np.sort(texts_of.loc[texts_of["toxic"] == toxic, "row"].to_numpy())
+        own = held[held["toxic"] == toxic]
+        x = np.zeros((len(rows), len(vocabulary) + 1))
+        x[np.searchsorted(rows, own["row"].to_numpy()), own["place"].to_numpy()] = 1
+        x[:, -1] = 1
+        return x
+
+    w = fit_non_negative(table(1), table(0), prior)
     return ToxicityModel(dict(zip(vocabulary, w[:-1].tolist())), float(w[-1]))
 
 
