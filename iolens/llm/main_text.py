@@ -42,7 +42,9 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
         if node.parent >= 0:
             for total in (chars, links, elements, ends, blocks):
                 total[node.parent] += total[i]
-    rows = np.zeros((n, len(_TAGS) + 16))
+    marked = any(node.tag in ("article", "main") for node in nodes)
+    named = max((odds.get(word, 0.0) for node in nodes for word in node.words), default=0.0)
+    rows = np.zeros((n, len(_TAGS) + 18))
     lowest, inherited = np.zeros(n), np.zeros(n)
     for i, node in enumerate(nodes):
         own = [odds.get(word, 0.0) for word in node.words] or [0.0]
@@ -58,7 +60,7 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
             max(own),
             lowest[i],
             inherited[i],
-            rows[p, 0] or rows[p, 1] or rows[p, len(_TAGS) + 15],  # inside article or main
+            rows[p, 0] or rows[p, 1] or rows[p, -1],  # inside article or main
             math.log1p(chars[i]),
             links[i] / max(1.0, chars[i]),
             elements[i] / (1 + chars[i]),
@@ -68,6 +70,8 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
             chars[i] / max(1.0, chars[p]),
             chars[i] / max(1.0, chars[0]),
             math.log1p(blocks[i]),
+            marked,  # the page says where its article is
+            named,
             0.0,
         )
         rows[i, -1] = rows[i, 0] or rows[i, 1] or (i and rows[p, -1])
@@ -108,7 +112,7 @@ class PageModel:
 
 
 @functools.cache
-def train_page_model(pages: int = 500, seed: int = 7) -> PageModel:
+def train_page_model(pages: int = 800, seed: int = 7) -> PageModel:
     """Fit on made-up pages, whose main text is known; the same arguments give the same model."""
     read = [(read_page(html), main) for html, main in labelled_pages(pages, seed)]
     labels = []

@@ -2,7 +2,8 @@
 
 Every page is put together from an article and the parts that surround articles. Parts
 appear under semantic tags or as plain containers with telling class names, in changing
-order, nesting and length.
+order, nesting and length. Some articles have no container of their own, or one whose tag
+and name say nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ PARTS = {
     "comments": (("section", "div", "ol"), ("comments", "comment", "replies", "reply", "discussion", "disqus", "respond", "comment-list")),
     "share": (("div", "ul"), ("share", "social", "sharing", "follow", "buttons", "tags", "author-links", "toolbar")),
 }
+# Containers that tell nothing about the article in them.
+PLAIN_CONTAINERS = ("{}", "<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>", '<div id="{name}">{}</div>', '<div class="{name}">{}</div>')
 _INSIDE_MAIN = ("advert", "share", "sidebar", "form", "notice")
 _BEFORE, _AFTER = ("notice", "header", "menu", "advert", "sidebar", "form"), ("comments", "sidebar", "share", "advert", "form", "menu", "footer")
 
@@ -48,7 +51,7 @@ class _Writer:
         return tag, f' {attribute}="{" ".join(self.rng.sample(names, self.rng.choice((1, 1, 2))))}"' if named else ""
 
     def links(self, n: int) -> str:
-        return "<ul>" + "".join(f'<li><a href="/{i}">{self.words(0, 3, False)}</a></li>' for i in range(n)) + "</ul>"
+        return "<ul>" + "".join(f'<li><a href="/{i}">{self.words(0, 3, self.rng.random() < 0.2)}</a></li>' for i in range(n)) + "</ul>"
 
     def surrounding(self, part: str) -> str:
         rng, (tag, attributes) = self.rng, self.opening(part)
@@ -77,7 +80,8 @@ class _Writer:
         for _ in range(rng.choice((1, 2, 4, 8, 15))):
             kind = rng.random()
             if kind < 0.75:
-                parts.append(f"<p>{own(0, rng.choice((4, 40, 120)))}" + "</p>" * (rng.random() < 0.9))
+                text = own(0, rng.choice((0, 4, 40, 40, 120, 120)), rng.random() < 0.9)
+                parts.append(f"<p>{f'<a href=/>{text}</a>' if text.count(' ') > 4 and rng.random() < 0.08 else text}" + "</p>" * (rng.random() < 0.9))
             elif kind < 0.8:
                 parts.append(f"<h2>{own(1, 8, False)}</h2>")
             elif kind < 0.85:
@@ -91,6 +95,8 @@ class _Writer:
             else:
                 parts.append(self.surrounding(rng.choice(_INSIDE_MAIN)))
         inside = "".join(parts)
+        if rng.random() < 0.35:
+            return rng.choice(PLAIN_CONTAINERS).format(inside, name="".join(rng.choices("abdegiklmnoprstuwxyz", k=rng.randint(2, 8))))
         return f"<{tag}{attributes}>{f'<div>{inside}</div>' if wrapped else inside}</{tag}>"
 
 

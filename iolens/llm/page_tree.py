@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 HIDDEN = frozenset("script style template noscript title textarea select iframe svg object".split())
+HOLDS_TEXT = frozenset("p li td th dt dd h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption summary label button".split())
 CLOSED_BY_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 _ATTRIBUTE_WORD = re.compile(r"[a-z]+")
 TEXT = "#text"
@@ -28,7 +29,11 @@ class Node:
 
 
 class PageReader(HTMLParser):
-    """Builds the tree. Inline elements without attributes of their own belong to the block around them."""
+    """Builds the tree.
+
+    Inline elements belong to the text around them. Only one with attributes that starts a text
+    straight inside a container, as adverts do, is an element of its own.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -70,13 +75,18 @@ class PageReader(HTMLParser):
                 return 0
         return 0
 
+    def _in_text(self) -> bool:
+        """Whether what comes next continues a text or stands in an element made for text."""
+        around = next((tag for tag, _ in reversed(self._open) if tag not in INLINE), "")
+        return around in HOLDS_TEXT or any(part.strip() for part in self._parts)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._parts.append(" ")
         if tag in VOID:
             return
         words = tuple(w for name, value in attrs if name in ("class", "id", "role", "aria-label", "itemprop") and value for w in _ATTRIBUTE_WORD.findall(value.lower()))
-        if tag in INLINE and (tag == "a" or not words):
+        if tag in INLINE and (tag == "a" or not words or self._in_text()):
             self._links += tag == "a"
             self._open.append((tag, self._open[-1][1]))
             return
