@@ -83,6 +83,8 @@ class LanguageModel:
 
     def predict(self, x: np.ndarray) -> tuple[str, float]:
         """Language and certainty of one feature vector."""
+        if not self.families:
+            return UNDETERMINED, 0.0
         x = np.append(x, 1.0)
         margins = self.family_weights @ x
         best = int(np.argmax(margins))
@@ -122,7 +124,8 @@ def fit_language_model(x: np.ndarray, labels: list[str]) -> LanguageModel:
 def train_language_model(labelled: DataFrame, per_language: int = TRAINING_TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on about per_language texts of every lang in labelled (doc_id, text, lang).
 
-    Rows without lang, or with a text without letters, are left out.
+    Rows without lang, or with a text without letters, are left out. If none are left, the
+    model knows no language, and every text is undetermined.
     """
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +137,7 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_TEXTS
     sample = sample_per_class(labelled.select("doc_id", "text", "lang").where("lang is not null"), "lang", per_language)
     rows = sample.select("lang", "text").mapInPandas(features, "lang string, x array<float>").toPandas().sort_values("lang", kind="stable")
     if rows.empty:
-        raise ValueError("no labelled text with letters to learn from")
+        return LanguageModel([], {}, np.empty((0, 0)), {})
     return fit_language_model(np.stack(rows["x"].to_numpy()), rows["lang"].tolist())
 
 
