@@ -876,3 +876,115 @@ s AS (SELECT {_stats(_DETECTOR_FEATURES)} FROM f WHERE event_ts < TIMESTAMP '202
 z AS (SELECT record_id, greatest({_cols(f"abs((f.{c} - s.m_{c}) / s.s_{c})" for c in _DETECTOR_FEATURES)}) AS mz_max_zscore FROM f CROSS JOIN s WHERE event_ts >= TIMESTAMP '2026-04-15')
 SELECT record_id, mz_max_zscore, {_flag("mz_max_zscore > 3.0")} AS mz_anomaly FROM z
 """
+
+# Daily and running writes per device.
+DEVICE_WEAR_DAILY = f"""
+WITH d AS (
+  SELECT device_id, CAST(event_ts AS DATE) AS day, COALESCE(sum(host_writes_mb), 0) AS host, COALESCE(sum(nand_writes_mb), 0) AS nand,
+    sum(host_writes_mb) FILTER (nand_writes_mb IS NOT NULL) AS both_host, sum(nand_writes_mb) FILTER (host_writes_mb IS NOT NULL) AS both_nand
+  FROM ({CLEAN_TELEMETRY}) WHERE device_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT device_id, day, host AS host_writes_mb, nand AS nand_writes_mb, sum(nand) OVER w AS total_nand_writes_mb,
+  sum(both_nand) OVER w / NULLIF(sum(both_host) OVER w, 0) AS write_amplification_to_date
+FROM d WINDOW w AS (PARTITION BY device_id ORDER BY day)
+"""
+
+
+def _usual(c: str, valid: str) -> str:
+    return f"""(SELECT device_id, {c} FROM (SELECT device_id, {c}, count(*) AS k FROM c WHERE device_id IS NOT NULL AND {valid} GROUP BY 1, 2)
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY k DESC, {c}) = 1)"""
+
+
+_VALID_ATTRIBUTES = {
+    "device_name": "{0}device_name IN (SELECT model_name FROM device_models)",
+    "storage_tier": "{0}storage_tier IN ('128GB', '256GB', '512GB', '1TB')",
+    "soc_model": "{0}soc_model IN ('A15', 'A16', 'A17', 'M1', 'M2')",
+}
+DEVICE_ATTRIBUTE_REPAIR = f"""
+WITH c AS MATERIALIZED ({CLEAN_TELEMETRY}),
+r AS (
+  SELECT c.record_id, c.device_id, c.device_name AS n, c.storage_tier AS t, c.soc_model AS s,
+    {_cols(f"CASE WHEN {v.format('c.')} THEN c.{k} ELSE COALESCE(u_{k}.{k}, 'unknown') END AS {k}" for k, v in _VALID_ATTRIBUTES.items())}
+  FROM c {" ".join(f"LEFT JOIN {_usual(k, v.format(''))} u_{k} ON c.device_id = u_{k}.device_id" for k, v in _VALID_ATTRIBUTES.items())}
+)
+SELECT record_id, device_id, device_name, storage_tier, soc_model, (n, t, s) <> (device_name, storage_tier, soc_model) AS repaired FROM r
+"""
+
+# Each device's median against its device group's, in scaled median absolute deviations.
+DEVICE_PEER_OUTLIERS = f"""
+WITH f AS MATERIALIZED (SELECT f.*, m.device_group FROM ({FEATURED}) f JOIN device_models m ON f.device_name = m.model_name WHERE device_id IS NOT NULL),
+v AS ({" UNION ALL ".join(f"SELECT device_group, device_id, '{c}' AS feature, median({c}) AS value FROM f GROUP BY 1, 2 HAVING count({c}) > 0" for c in _DETECTOR_FEATURES if c != "burstiness")}),
+p AS (SELECT *, median(value) OVER (PARTITION BY device_group, feature) AS peer_median FROM v),
+s AS (SELECT *, median(abs(value - peer_median)) OVER (PARTITION BY device_group, feature) AS spread FROM p),
+z AS (SELECT *, {_round("(value - peer_median) / NULLIF(1.4826 * spread, 0)", 6)} AS robust_zscore FROM s)
+SELECT device_group, device_id, feature, value, peer_median, robust_zscore, {_flag("abs(robust_zscore) > 3")} AS outlier FROM z
+"""
+
+# Neighbouring reports of a device in a run with at least one missing between them.
+RUN_REPORTING_GAPS = f"""
+WITH p AS (
+  SELECT DISTINCT run_id, device_id, event_ts AS seen FROM ({PARSED})
+  WHERE run_id IS NOT NULL AND device_id IS NOT NULL AND event_ts >= TIMESTAMP '2000-01-01' AND epoch_us(event_ts) <= epoch_us(ingested_at) + 300000000
+),
+e AS (SELECT run_id, {_ts("ended_at")} AS ended_at FROM test_runs),
+l AS (SELECT run_id, device_id, max(seen) AS last FROM p GROUP BY 1, 2),
+q AS (
+  SELECT run_id, device_id, seen, false AS open_end FROM p UNION ALL
+  SELECT run_id, device_id, ended_at, true FROM l JOIN e USING (run_id) WHERE ended_at > last
+),
+g AS (SELECT run_id, device_id, lag(seen) OVER (PARTITION BY run_id, device_id ORDER BY seen) AS gap_start, seen AS gap_end, open_end FROM q),
+n AS (SELECT *, CAST(floor((epoch_us(gap_end) - epoch_us(gap_start)) / 300000000.0 + 0.5) AS BIGINT) - 1 AS missing_reports FROM g)
+SELECT run_id, device_id, gap_start, gap_end, missing_reports, open_end FROM n WHERE missing_reports >= 1
+"""
+
+# Completed runs against the previous one of their kind.
+RUN_REGRESSION_CHECK = f"""
+WITH m AS (
+  SELECT run_id, median(latency_write_p99_ms) AS latency, median(read_iops + write_iops) AS iops
+  FROM ({FAULT_SCENARIOS}) WHERE scenario = 'none' GROUP BY 1
+),
+r AS (SELECT *, {_ts("started_at")} AS started FROM test_runs JOIN m USING (run_id) WHERE status = 'completed'),
+p AS (
+  SELECT *, lag(run_id) OVER w AS p_run, lag(firmware_version) OVER w AS p_firmware, lag(latency) OVER w AS p_latency, lag(iops) OVER w AS p_iops
+  FROM r WHERE started IS NOT NULL WINDOW w AS (PARTITION BY device_group, test_type ORDER BY started, run_id)
+)
+SELECT run_id, device_group, test_type, firmware_version, p_run AS previous_run_id, p_firmware AS previous_firmware_version,
+  latency AS median_write_latency, iops AS median_total_iops,
+  {_round("latency / NULLIF(p_latency, 0) - 1", 6)} AS latency_change, {_round("iops / NULLIF(p_iops, 0) - 1", 6)} AS iops_change
+FROM p
+"""
+
+# Every threshold of every signal judged by the fault log.
+_SIGNALS = (
+    ("latency_write_p99_ms", 80, "true", "scenario <> 'none'"),
+    ("mz_max_zscore", 3, "true", "scenario <> 'none'"),
+    ("io_wait_pct", 20, "scenario <> 'none'", "scenario = 'disk_bottleneck'"),
+    ("cpu_usage_pct", 85, "scenario <> 'none'", "scenario = 'cpu_bottleneck'"),
+    ("memory_usage_pct", 85, "scenario <> 'none'", "scenario = 'memory_pressure'"),
+)
+SIGNAL_THRESHOLD_TUNING = f"""
+WITH s AS MATERIALIZED (SELECT a.*, b.scenario FROM ({SCORED}) a JOIN ({FAULT_SCENARIOS}) b USING (record_id)),
+v AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS signal, {c} AS value, CAST({find} AS INT) AS wanted, 1 AS n FROM s WHERE {c} IS NOT NULL AND {judged}" for c, _, judged, find in _SIGNALS)}
+  UNION ALL {" UNION ALL ".join(f"SELECT '{c}', {d}, 0, 0" for c, d, _, _ in _SIGNALS)}
+),
+k AS (SELECT signal, value, sum(wanted) AS wanted, sum(n) AS n FROM v GROUP BY 1, 2),
+t AS (
+  SELECT signal, value, COALESCE(sum(wanted) OVER above, 0) AS hits, COALESCE(sum(n) OVER above, 0) AS flagged, sum(wanted) OVER (PARTITION BY signal) AS to_find
+  FROM k WINDOW above AS (PARTITION BY signal ORDER BY value DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+f AS (SELECT *, 2.0::DOUBLE * hits / (flagged + to_find) AS f1 FROM t WHERE to_find > 0),
+b AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY signal ORDER BY f1 DESC, value) = 1),
+d(signal, default_threshold) AS (VALUES {_cols(f"('{c}', {d}::DOUBLE)" for c, d, _, _ in _SIGNALS)})
+SELECT d.signal, b.value AS best_threshold, b.hits / NULLIF(b.flagged, 0)::DOUBLE AS precision, b.hits / b.to_find::DOUBLE AS recall, b.f1,
+  default_threshold, f.f1 AS default_f1
+FROM d LEFT JOIN b USING (signal) LEFT JOIN f ON f.signal = d.signal AND f.value = default_threshold
+"""
+
+# The part of the recall per device group that doesn't depend on a trained forest.
+RULE_FAULT_RECALL = f"""
+SELECT COALESCE(m.device_group, 'unknown') AS device_group, scenario, count(*) AS in_window,
+  avg(CAST(is_anomaly AS INT)) AS rule_recall, avg(CAST(mz_anomaly AS INT)) AS zscore_recall
+FROM ({SCORED}) a JOIN (SELECT record_id, scenario FROM ({FAULT_SCENARIOS})) b USING (record_id) LEFT JOIN device_models m ON a.device_name = m.model_name
+WHERE scenario <> 'none' GROUP BY 1, 2
+"""

@@ -16,10 +16,12 @@ from ..config import CLAMP_RULES, DETECTOR_FEATURES, LATENCY, NUMERIC_COLUMNS, P
 from ..operators import cleaning as C
 from ..operators import dashboard as D
 from ..operators import detectors as A
+from ..operators import devices as DV
 from ..operators import features as FE
 from ..operators import marts as M
 from ..operators import profiling as P
 from ..operators import quality as Q
+from ..operators import runs as RU
 from ..operators.drift import feature_drift_weekly
 from ..operators.forest import fit_forest, median_impute
 from ..operators.incidents import incident_log
@@ -512,6 +514,79 @@ def firmware_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_rate_by_firmware(labelled(row_features_from(spark, data_dir)), read_runs(spark, data_dir))
 
 
+def device_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Megabytes written per device and day, and its write amplification to date."""
+    return DV.device_wear_daily(clean_from(spark, data_dir))
+
+
+def repaired_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device names, storage tiers and SoCs with invalid values replaced by the device's usual ones."""
+    from ..sources.tables import read_models
+
+    return DV.device_attribute_repair(clean_from(spark, data_dir), read_models(spark, data_dir))
+
+
+def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's median feature values against those of its device group."""
+    from ..sources.tables import read_models
+
+    return DV.device_peer_outliers(row_features_from(spark, data_dir), read_models(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a test run in which a device sent no usable report."""
+    from ..sources.tables import read_runs
+
+    return RU.run_reporting_gaps(C.coerce_timestamp(_raw(spark, data_dir)), read_runs(spark, data_dir))
+
+
+def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed run against the previous one of its kind, without rows of injected faults."""
+    from ..operators.fleet import NONE_SCENARIO
+    from ..sources.tables import read_runs
+
+    rows = _with_scenario(spark, data_dir, row_features_from(spark, data_dir))
+    return RU.run_regression_check(rows.where(F.col("scenario") == NONE_SCENARIO), read_runs(spark, data_dir))
+
+
+def tuned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thresholds at which each signal finds injected faults best."""
+    from ..operators.fault_learning import signal_threshold_tuning
+
+    scored = A.zscore_detect(featured_from(spark, data_dir, [*DETECTOR_TABLE_COLUMNS, "run_id", "device_id", TS]))
+    return signal_threshold_tuning(_with_scenario(spark, data_dir, scored))
+
+
+def fault_recall_by_device_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each detector catches injected faults, per device group and scenario."""
+    from ..operators.fault_learning import fault_recall_by_group
+    from ..operators.fleet import device_group_of
+    from ..sources.tables import read_models
+
+    featured = featured_from(spark, data_dir, [*DETECTOR_TABLE_COLUMNS, "run_id", "device_id", "device_name", TS])
+    detected = _with_scenario(spark, data_dir, detect(A.rule_anomaly(featured), forest="train"))
+    return fault_recall_by_group(device_group_of(detected, read_models(spark, data_dir)))
+
+
+def learned_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later telemetry labelled by a saved model that learned from earlier fault injections.
+
+    The model's precision and recall per scenario are written beside it.
+    """
+    from pyspark.ml import PipelineModel
+
+    from ..operators.fault_learning import CAUSE_FEATURES, cause_accuracy, fit_cause_model, label_causes
+
+    featured = featured_from(spark, data_dir, [ROW_ID, "run_id", "device_id", TS, *CAUSE_FEATURES])
+    known = _with_scenario(spark, data_dir, featured)
+    root = fresh_output_dir(spark, "causes")
+    fit_cause_model(known.where(F.col(TS) < F.lit(TRAINED_UNTIL))).write().save(f"{root}/model")
+    later = known.where(F.col(TS) >= F.lit(TRAINED_UNTIL))
+    predicted = materialize(label_causes(PipelineModel.load(f"{root}/model"), later))
+    cause_accuracy(predicted.join(later.select(ROW_ID, "scenario"), ROW_ID)).write.parquet(f"{root}/accuracy")
+    return predicted
+
+
 # ------------------------------------------------------------------ dirty test copies
 def _clean_with_count(spark: SparkSession, data_dir: str):
     clean = materialize(clean_from(spark, data_dir))

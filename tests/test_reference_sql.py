@@ -75,6 +75,12 @@ CASES = {
     "feature_drift_weekly": (V.weekly_drift, R.FEATURE_DRIFT_WEEKLY),
     "incident_log": (V.incidents, R.INCIDENT_LOG),
     "own_rules_quality_run": (V.quality_by_own_rules, R.OWN_RULES_QUALITY),
+    "signal_threshold_tuning": (V.tuned_thresholds, R.SIGNAL_THRESHOLD_TUNING),
+    "device_wear_daily": (V.device_wear, R.DEVICE_WEAR_DAILY),
+    "device_attribute_repair": (V.repaired_attributes, R.DEVICE_ATTRIBUTE_REPAIR),
+    "device_peer_outliers": (V.peer_outliers, R.DEVICE_PEER_OUTLIERS),
+    "run_reporting_gaps": (V.reporting_gaps, R.RUN_REPORTING_GAPS),
+    "run_regression_check": (V.run_regressions, R.RUN_REGRESSION_CHECK),
     "legacy_feed_union": (V.legacy_union, R.LEGACY_FEED_UNION),
     "legacy_quality_run": (V.legacy_job, R.LEGACY_QUALITY_RUN),
 }
