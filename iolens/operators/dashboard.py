@@ -85,8 +85,14 @@ def root_cause_breakdown(mart: DataFrame) -> DataFrame:
     ).orderBy("row_count", "root_cause_label")
 
 
-def box_stats(long: DataFrame, group_by: Sequence[str], approximate: bool = False, accuracy: int = 1000) -> DataFrame:
-    """Box-plot statistics of ``value`` per group: n, quartiles, whiskers within 1.5 IQR, outliers."""
+def box_stats(
+    long: DataFrame, group_by: Sequence[str], approximate: bool = False, accuracy: int = 1000, few_groups: bool = False
+) -> DataFrame:
+    """Box-plot statistics of ``value`` per group: n, quartiles, whiskers within 1.5 IQR, outliers.
+
+    Say ``few_groups`` if a fixed list bounds the groups: their quartiles are then sent to the
+    values, and a group with most of the rows is not gathered for the join.
+    """
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if approximate:
         qs = approx_quantiles(long, probs, group_by, accuracy=accuracy)
@@ -99,7 +105,8 @@ def box_stats(long: DataFrame, group_by: Sequence[str], approximate: bool = Fals
         }
     )
     # One row per group joins back to its values; AQE broadcasts it when it is small.
-    joined = long.join(fences.select(*group_by, "_lo", "_hi"), list(group_by))
+    bounds = fences.select(*group_by, "_lo", "_hi")
+    joined = long.join(F.broadcast(bounds) if few_groups else bounds, list(group_by))
     v = F.col("value")
     ends = joined.groupBy(*group_by).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
@@ -146,7 +153,7 @@ def score_box_by_cause(scored: DataFrame, mart: DataFrame) -> DataFrame:
         .unpivot(["root_cause_label"], metrics, "metric", "value")
         .where(F.col("value").isNotNull())
     )
-    box = box_stats(long, ["root_cause_label", "metric"])
+    box = box_stats(long, ["root_cause_label", "metric"], few_groups=True)
     # The mart has one row per label: a bounded table.
     ranks = mart.select(
         "root_cause_label",

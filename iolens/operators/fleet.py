@@ -193,20 +193,18 @@ def detector_recall(detected_with_scenario: DataFrame) -> DataFrame:
 
 
 def anomaly_rate_by_firmware(labelled: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rule-based anomaly and high-latency rates by the run's firmware version and test type."""
-    reg = runs.select("run_id", F.col("firmware_version").alias("_fw"), F.col("test_type").alias("_tt"))
-    joined = labelled.join(reg, "run_id", "left")
-    joined = joined.withColumns(
-        {
-            "firmware_version": F.coalesce(F.col("_fw"), F.lit("unregistered")),
-            "test_type": F.coalesce(F.col("_tt"), F.lit("unregistered")),
-        }
-    )
-    out = joined.groupBy("firmware_version", "test_type").agg(
+    """Rule-based anomaly and high-latency rates by the run's firmware version and test type.
+
+    Rows are counted per run before the join, so a run with very many rows joins as one.
+    """
+    counted = ("rows", "anomaly_rows", "high_latency_rows")
+    per_run = labelled.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"),
         count_true(F.col("is_anomaly")).alias("anomaly_rows"),
         count_true(F.col("root_cause_label") != F.lit("normal")).alias("high_latency_rows"),
     )
-    return out.withColumn("anomaly_rate", round_half_even(F.col("anomaly_rows") / F.col("rows"), 4)).orderBy(
-        "firmware_version", "test_type"
-    )
+    kinds = ("firmware_version", "test_type")
+    joined = per_run.join(runs.select("run_id", *kinds), "run_id", "left")
+    registered = joined.withColumns({c: F.coalesce(F.col(c), F.lit("unregistered")) for c in kinds})
+    out = registered.groupBy(*kinds).agg(*[F.sum(c).alias(c) for c in counted])
+    return out.withColumn("anomaly_rate", round_half_even(F.col("anomaly_rows") / F.col("rows"), 4)).orderBy(*kinds)

@@ -81,6 +81,11 @@ CASES = {
     "device_peer_outliers": (V.peer_outliers, R.DEVICE_PEER_OUTLIERS),
     "run_reporting_gaps": (V.reporting_gaps, R.RUN_REPORTING_GAPS),
     "run_regression_check": (V.run_regressions, R.RUN_REGRESSION_CHECK),
+    "detection_summary": (V.detection_counts, R.DETECTION_SUMMARY),
+    "score_statistics": (V.score_stats, R.SCORE_STATISTICS),
+    "dq_null_mask": (V.null_mask, R.DQ_NULL_MASK),
+    "dq_score_by_collector": (V.quality_score_by_collector, R.DQ_SCORE_BY_COLLECTOR),
+    "profile_report": (V.profile_job, R.PROFILE_REPORT),
     "legacy_feed_union": (V.legacy_union, R.LEGACY_FEED_UNION),
     "legacy_quality_run": (V.legacy_job, R.LEGACY_QUALITY_RUN),
 }
