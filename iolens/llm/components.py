@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iolens.session import materialize
+from iolens.session import stored
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Hang every edge's larger end below the smallest neighbour of its smaller end, and conversely."""
-    low = materialize(_lowest(edges))
+    low = stored(_lowest(edges))
     a = low.select(F.col("node").alias("a"), F.col("low").alias("low_a"))
     b = low.select(F.col("node").alias("b"), F.col("low").alias("low_b"))
     joined = edges.join(a, "a").join(b, "b").select("a", "b", "low_a", "low_b")
@@ -42,13 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain. A node of any degree is handled by map-side minima and splittable joins.
     An empty edge list gives no rows.
     """
-    current = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    current = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-        current = materialize(_contract(current))
+        current = stored(_contract(current))
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iolens.llm.neardup import text_groups
-from iolens.session import materialize
+from iolens.session import stored
 
 BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
@@ -53,10 +53,10 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = BOI
         .groupBy("host", "page")
         .agg(F.first("keys").alias("keys"))
     )
-    grouped = materialize(distinct.join(groups, "page").select("host", "group", "keys"))
+    grouped = stored(distinct.join(groups, "page").select("host", "group", "keys"))
     totals = grouped.groupBy("host").agg(F.count_distinct("group").alias("pages"))
     counted = grouped.select("host", "group", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count_distinct("group").alias("on_pages"))
-    frequent = materialize(counted.where(F.col("on_pages") >= least_pages).join(totals, "host").where(F.col("on_pages") > ratio * F.col("pages")))
+    frequent = stored(counted.where(F.col("on_pages") >= least_pages).join(totals, "host").where(F.col("on_pages") > ratio * F.col("pages")))
 
     places = grouped.select("host", "group", F.inline(_neighbours(F.col("keys")))).join(frequent.select("host", "key", "on_pages"), ["host", "key"])
     steady = places.groupBy("host", "key", "on_pages", "side", "beside").agg(F.count_distinct("group").alias("there")).where(F.col("there") >= STEADY_SHARE * F.col("on_pages"))
