@@ -3,21 +3,17 @@
 Documents are linked when their sets of five-word shingles have a Jaccard similarity
 of at least 0.75, and linked documents form components. The plan:
 
-1. One pass over the texts gives each document the digest of its shingle set, a
-   similarity sketch and its band keys.
+1. One pass over the texts gives each document the digest of its shingle set, the band
+   keys of a similarity sketch, and a parity sketch.
 2. Documents with equal sets form one class. Only class representatives go on, so a
    text copied a million times costs one row.
-3. Classes that share a band key are candidates. Each bucket compares its members with
-   a leader instead of with each other: first the member that shares the most buckets
-   (the likely original of a group of edited copies), then leaders drawn at random
-   among members not yet connected, as long as draws link a good share of them.
-4. Sets in buckets that still hold several components are searched by their rarest
-   shingles, of which two similar sets share at least one. Sets that share a shingle with
-   few others are all compared with each other. Where many share one, each is compared with
-   the smallest of them: a small set holds little besides what all share, so it is the one
-   most likely to link them.
-5. Sketches drop pairs that cannot reach the threshold; the rest is confirmed on the
-   full shingle sets of both texts.
+3. Classes that share a band key are candidates. First each bucket compares its members
+   with one of them, which connects most groups of edited copies at a linear cost.
+4. Buckets that still hold several components compare all members of different
+   components, large buckets in tiles of bounded size. There a first pass pairs each set
+   with the partner that most others are close to; a second one takes every pair that is left.
+5. Parity sketches drop pairs that cannot reach the threshold, and never one that can;
+   the rest is confirmed on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -33,38 +29,52 @@ from pyspark.sql import functions as F
 from iolens.llm.components import connected_components
 from iolens.llm.shingles import overlap, shingle_set
 from iolens.llm.sketch import band_keys, sketch
-from iolens.session import materialize
+from iolens.session import stored
 
 SIMILARITY_PERCENT = 75
 ROWS_PER_BAND = 4
-# A pair at the threshold agrees in 96 of 128 bins on average, with a standard deviation of 4.9.
-_LEAST_EQUAL_BINS = 72
+# A parity sketch has 2 ** 11 bits.
+_PARITY_BITS = 11
+# Buckets of up to this many members are joined with themselves.
+_SMALL = 64
+# Members of a larger bucket are compared in tiles of about this many sets by as many.
+_TILE = 4096
+# Pairs whose sketches are compared at once.
+_PAIRS_AT_ONCE = 1 << 16
 
-# Shingle counts are kept in this many slots; they only order shingles, so slots may be shared.
-_COUNT_BITS = 18
-# Sets that share a rare shingle are all compared with each other up to this number.
-_FEW = 8
-# Random draws go on while one links at least this share of the open members.
-_WORTH_A_DRAW = 0.01
+_SIGNATURE = "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, parity binary"
 
-_SIGNATURE = "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, bins array<short>"
+
+def _parity(elements: np.ndarray) -> bytes:
+    """Per slot, whether an odd number of elements falls into it.
+
+    Two sketches differ in at most as many bits as their sets differ in elements.
+    """
+    slots = (elements >> np.uint64(64 - _PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=1 << _PARITY_BITS) & 1).tobytes()
+
+
+def _sketches(values: pd.Series) -> np.ndarray:
+    """Parity sketches as rows of 64-bit words."""
+    return np.frombuffer(b"".join(values), dtype=np.uint64).reshape(len(values), -1)
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches, of `sizes` elements together, can reach the similarity."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * sizes
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     with np.errstate(over="ignore"):
         for batch in batches:
-            sizes, digests, bands, bins = [], [], [], []
+            sizes, digests, bands, parities = [], [], [], []
             for text in batch["text"]:
                 elements = shingle_set(text)
                 sizes.append(len(elements))
                 digests.append(xxhash.xxh3_128_digest(elements.tobytes()))
-                if len(elements):
-                    own = sketch(elements)
-                    bands.append(band_keys(own, ROWS_PER_BAND).view(np.int64))
-                    bins.append((own & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16))
-                else:
-                    bands.append([])
-                    bins.append([])
+                bands.append(band_keys(sketch(elements), ROWS_PER_BAND).view(np.int64) if len(elements) else [])
+                parities.append(_parity(elements))
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
@@ -72,7 +82,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "n_shingles": sizes,
                     "set_id": digests,
                     "bands": bands,
-                    "bins": bins,
+                    "parity": parities,
                 }
             )
 
@@ -91,130 +101,129 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.loc[kept, ["a", "b"]]
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are similar: by sketch first, then by full sets."""
-    side = lambda x: classes.select(F.col("set_id").alias(x), F.col("bins").alias(f"bins_{x}"), F.col("rep").alias(f"rep_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-    equal_bins = F.size(F.filter(F.zip_with("bins_a", "bins_b", lambda x, y: x == y), lambda same: same))
-    likely = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
-        .where(equal_bins >= _LEAST_EQUAL_BINS)
-        .select("a", "b", "rep_a", "rep_b")
-    )
-    likely = materialize(likely)
-    text = lambda x: texts.select(F.struct("doc_id", "text_key").alias(f"rep_{x}"), F.col("text").alias(f"text_{x}"))
-    both = likely.join(text("a"), "rep_a").join(text("b"), "rep_b").select("a", "b", "text_a", "text_b")
-    return materialize(both.mapInPandas(_similar, "a binary, b binary").distinct())
+def _probably_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among those of wanted, and a few others.
+
+    A bitmap of fixed size keeps most other rows out of the join that follows.
+    """
+    bit = F.xxhash64(key).bitwiseAND(F.lit((1 << 24) - 1))
+    word = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    bitmap = wanted.select(word.alias("__word"), mask.alias("__mask")).groupBy("__word").agg(F.bit_or("__mask").alias("__set"))
+    return rows.join(F.broadcast(bitmap), word == F.col("__word")).where(mask.bitwiseAND(F.col("__set")) != 0).select(rows.columns)
 
 
-def _slots(elements: np.ndarray) -> np.ndarray:
-    return (elements >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar by their full shingle sets."""
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("rep").alias(f"rep_{x}"))
+    named = stored(pairs.join(side("a"), "a").join(side("b"), "b"))
+    wanted = named.select(F.explode(F.array("rep_a.text_key", "rep_b.text_key")).alias("text_key"))
+    found = _probably_in(texts, "text_key", wanted)
+    text = lambda x: found.select(F.struct("doc_id", "text_key").alias(f"rep_{x}"), F.col("text").alias(f"text_{x}"))
+    both = named.join(text("a"), "rep_a").join(text("b"), "rep_b").select("a", "b", "text_a", "text_b")
+    return stored(both.mapInPandas(_similar, "a binary, b binary").distinct())
 
 
-def _rare_pairs(sets: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the given sets that could be similar and are not connected yet.
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of sets that may be similar by their parity sketches."""
 
-    With shingles in one fixed order, rarest first, two sets that reach the similarity
-    share a shingle among the first quarter of the larger and the first seventh of the
-    smaller one. The number of pairs grows with the number of sets, however many share a shingle.
+    @F.pandas_udf("boolean")
+    def close(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series(_may_be_similar(_sketches(a), _sketches(b), sizes.to_numpy()))
+
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
+    sized = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
+    return sized.where(close("parity_a", "parity_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _still_open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that hold several components."""
+    placed = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("bucket", "set_id", "members", F.coalesce("component", "set_id").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
+    return stored(placed.join(mixed, "bucket"))
+
+
+def _in_small_buckets(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that share a bucket."""
+    side = lambda x: members.select("bucket", F.col("set_id").alias(x), F.col("component").alias(f"component_{x}"))
+    return side("a").join(side("b"), "bucket").where("a < b and component_a <> component_b").select("a", "b")
+
+
+def _in_large_buckets(members: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+    """Pairs (a, b) of different components that share a bucket and may be similar by their sketches.
+
+    With every=False each set comes with one partner per tile only: the one that most sets are close to.
     """
-    reps = sets.join(classes.select("set_id", "rep"), "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    text = texts.select(F.struct("doc_id", "text_key").alias("rep"), "text")
-    own = materialize(reps.select("set_id", "rep", F.coalesce("component", "set_id").alias("component")).join(text, "rep").dropDuplicates(["set_id"]).select("set_id", "component", "text"))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << _COUNT_BITS, dtype=np.int64)
-        with np.errstate(over="ignore"):
-            for batch in batches:
-                for value in batch["text"]:
-                    np.add.at(total, _slots(shingle_set(value)), 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
-
-    counted = own.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << _COUNT_BITS, dtype=np.int64)
-    counts[counted["slot"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
-    counts_everywhere = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with np.errstate(over="ignore"):
-            for batch in batches:
-                rows = []
-                for set_id, component, value in zip(batch["set_id"], batch["component"], batch["text"]):
-                    elements = shingle_set(value)
-                    n = len(elements)
-                    first = elements[np.lexsort((elements, counts_everywhere.value[_slots(elements)]))]
-                    as_larger = n - -(-SIMILARITY_PERCENT * n // 100) + 1
-                    as_smaller = n - -(-2 * SIMILARITY_PERCENT * n // (100 + SIMILARITY_PERCENT)) + 1
-                    rows.append((set_id, component, n, first[:as_larger].view(np.int64), as_smaller))
-                yield pd.DataFrame(rows, columns=["set_id", "component", "n", "first", "as_smaller"])
-
-    ranked = own.mapInPandas(rarest, "set_id binary, component binary, n long, first array<long>, as_smaller int")
-    keyed = materialize(ranked.select("set_id", "component", "n", "as_smaller", F.posexplode("first").alias("at", "key")))
-    smallest = F.min(F.struct("n", "set_id", "component"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("sets"), smallest.alias("smallest"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = materialize(shared.where("low <> high").select("key", "sets", "smallest"))
-
-    fits = lambda n, m: 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
-    few = materialize(keyed.join(open_keys.where(F.col("sets") <= _FEW).select("key"), "key"))
-    larger = few.select("key", F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"))
-    smaller = few.where("at < as_smaller").select("key", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
-    among_few = larger.join(smaller, "key").where((F.col("n_a") >= F.col("n_b")) & fits(F.col("n_a"), F.col("n_b")) & (F.col("component_a") != F.col("component_b")))
-    with_smallest = (
-        keyed.join(open_keys.where(F.col("sets") > _FEW), "key")
-        .where((F.col("component") != F.col("smallest.component")) & fits(F.col("n"), F.col("smallest.n")))
-        .select(F.col("set_id").alias("a"), F.col("smallest.set_id").alias("b"))
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, sketches = tile["set_id"].to_numpy(), tile["n_shingles"].to_numpy(), _sketches(tile["parity"])
+        component, blocks = pd.factorize(tile["component"])[0], tile["block"].to_numpy()
+        rows, columns = np.flatnonzero(blocks == tile["low"].iloc[0]), np.flatnonzero(blocks == tile["high"].iloc[0])
+        same_block = tile["low"].iloc[0] == tile["high"].iloc[0]
+        found_a, found_b = [], []
+        step = max(1, _PAIRS_AT_ONCE // max(1, len(columns)))
+        for start in range(0, len(rows), step):
+            a = rows[start : start + step, None]
+            fits = (component[a] != component[columns]) & (100 * np.minimum(sizes[a], sizes[columns]) >= SIMILARITY_PERCENT * np.maximum(sizes[a], sizes[columns]))
+            if same_block:
+                fits &= a < columns
+            i, j = np.nonzero(fits)
+            i, j = a[i, 0], columns[j]
+            close = _may_be_similar(sketches[i], sketches[j], sizes[i] + sizes[j])
+            found_a.append(i[close].astype(np.int32))
+            found_b.append(j[close].astype(np.int32))
+        a, b = np.concatenate(found_a or [[]]).astype(np.int32), np.concatenate(found_b or [[]]).astype(np.int32)
+        if not every:
+            a, b = np.concatenate([a, b]), np.concatenate([b, a])
+            order = np.lexsort((b, -np.bincount(b, minlength=len(ids))[b], a))
+            a, b = a[order], b[order]
+            best = np.flatnonzero(np.diff(a, prepend=-1))
+            a, b = a[best], b[best]
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+    blocks = F.ceil(F.col("members") / _TILE)
+    tiled = (
+        members.join(sets.select("set_id", "n_shingles", "parity"), "set_id")
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "component", "n_shingles", "parity")
     )
-    return among_few.select("a", "b").unionByName(with_smallest).distinct()
+    found = tiled.groupBy("bucket", "low", "high").applyInPandas(compare, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signatures of docs, the classes of equal shingle sets, and (node, component) of linked classes."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    signed = materialize(texts.select("doc_id", "text_key", "text").mapInPandas(_signatures, _SIGNATURE))
-    classes = materialize(
+    signed = stored(texts.select("doc_id", "text_key", "text").mapInPandas(_signatures, _SIGNATURE))
+    classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("bins").alias("bins"))
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("rep"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "parity")])
     )
     banded = classes.select("set_id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(banded.join(shared, "bucket"))
-    central = members.groupBy("set_id").agg(F.sum("members").alias("weight"))
-    leaders = members.join(central, "set_id").groupBy("bucket").agg(F.max(F.struct("weight", "set_id")).alias("top")).select("bucket", F.col("top.set_id").alias("b"))
-    pairs = members.join(leaders, "bucket").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
-    links = _confirmed(pairs, classes, texts)
-    components = materialize(connected_components(links))
-    draw = 0
-    while True:
-        draw += 1
-        placed = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "bucket", "set_id", "members", F.coalesce("component", "set_id").alias("component")
-        )
-        # One order for all buckets, so that a group of copies has the same leader in most of them.
-        order = F.struct(F.xxhash64("set_id", F.lit(draw)).alias("order"), "set_id", "component")
-        leaders = (
-            placed.groupBy("bucket")
-            .agg(F.min(order).alias("top"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high")
-            .select("bucket", F.col("top.set_id").alias("b"), F.col("top.component").alias("leader_component"))
-        )
-        # In a bucket of two the first leader has met the only other member.
-        unsettled = materialize(placed.where("members > 2").join(leaders, "bucket"))
-        pairs = unsettled.where("component <> leader_component").select(F.col("set_id").alias("a"), "b").distinct()
-        found = _confirmed(pairs, classes, texts)
-        n_found = found.count()
-        if n_found:
-            links = links.unionByName(found)
-            components = materialize(connected_components(links))
-        n_open = unsettled.select("set_id").distinct().count()
-        if n_found <= _WORTH_A_DRAW * n_open:
-            break
-    if n_open:
-        found = _confirmed(_rare_pairs(unsettled.select("set_id").distinct(), components, classes, texts), classes, texts)
-        if not found.isEmpty():
-            components = materialize(connected_components(links.unionByName(found)))
+    shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    members = stored(_probably_in(banded, "bucket", shared).join(shared, "bucket"))
+    candidates = members.select("set_id").distinct()
+    sets = stored(_probably_in(classes.drop("bands"), "set_id", candidates).join(candidates, "set_id"))
+
+    first = members.groupBy("bucket").agg(F.min("set_id").alias("b"))
+    with_first = members.join(first, "bucket").select(F.col("set_id").alias("a"), "b").where("a <> b")
+    components = stored(connected_components(_confirmed(_close(with_first, sets), sets, texts)))
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        found = _confirmed(pairs, sets, texts)
+        if found.isEmpty():
+            return components
+        return stored(connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)))
+
+    # In a bucket of two the first member has met the only other one.
+    unsettled = _still_open(members.where("members > 2"), components)
+    small, large = unsettled.where(F.col("members") <= _SMALL), unsettled.where(F.col("members") > _SMALL)
+    components = joined(_close(_in_small_buckets(small), sets).unionByName(_in_large_buckets(large, sets, every=False)).distinct())
+    large = _still_open(members.where(F.col("members") > _SMALL), components)
+    if not large.isEmpty():
+        components = joined(_in_large_buckets(large, sets, every=True))
     return signed, classes, components
 
 

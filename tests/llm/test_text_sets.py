@@ -9,6 +9,7 @@ import pytest
 
 from iolens.llm.decontamination import benchmark_leaks
 from iolens.llm.fingerprints import GRAM, WINDOW, digest, hashes, positions, with_fingerprint
+from iolens.llm import neardup
 from iolens.llm.neardup import near_duplicates
 from iolens.llm.packing import pack, token_pieces
 from iolens.llm.site_lines import drop_site_lines
@@ -181,3 +182,23 @@ def test_lines_of_code_are_no_site_lines(spark):
     pages = {i: ["Home", "Menu", *code(), *code(), "Imprint"] for i in range(80)}
     docs = spark.createDataFrame([(i, "a", "\n".join(own)) for i, own in pages.items()], "doc_id long, source string, text string")
     assert {r.doc_id: r.text.split("\n") for r in drop_site_lines(docs).collect()} == {i: own[2:-1] for i, own in pages.items()}
+
+
+def test_near_duplicates_made_of_common_passages_only(spark, monkeypatch):
+    # Small limits, so that buckets take several tiles.
+    monkeypatch.setattr(neardup, "_SMALL", 32)
+    monkeypatch.setattr(neardup, "_TILE", 32)
+    rng = random.Random(11)
+    passages = [words(rng, 6) for _ in range(34)]
+    chosen = [set(rng.sample(range(34), 24)) for _ in range(600)]
+    for i in range(0, 120, 2):
+        chosen[i + 1] = chosen[i] - {rng.choice(sorted(chosen[i]))}
+    texts = {i: " ".join(w for at in sorted(own) for w in passages[at]) for i, own in enumerate(chosen)}
+    sets, low = {i: shingles(t) for i, t in texts.items()}, {i: i for i in texts}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and 175 * len(a & b) >= 75 * (len(a) + len(b))]
+    for _ in texts:
+        for i, j in links:
+            low[i] = low[j] = min(low[i], low[j])
+    assert len(links) >= 60
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == low
