@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,40 +66,41 @@ def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * sizes
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
             sizes, digests, bands, parities = [], [], [], []
+            # One text at a time: a batch of texts as Python strings takes several times its size.
             for text in batch["text"]:
-                elements = shingle_set(text)
+                elements = shingle_set(text.as_py())
                 sizes.append(len(elements))
                 digests.append(xxhash.xxh3_128_digest(elements.tobytes()))
                 bands.append(band_keys(sketch(elements), ROWS_PER_BAND).view(np.int64) if len(elements) else [])
                 parities.append(_parity(elements))
-            yield pd.DataFrame(
+            yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"],
                     "text_key": batch["text_key"],
-                    "n_shingles": sizes,
-                    "set_id": digests,
-                    "bands": bands,
-                    "parity": parities,
+                    "n_shingles": pa.array(sizes, pa.int64()),
+                    "set_id": pa.array(digests, pa.binary()),
+                    "bands": pa.array(bands, pa.list_(pa.int64())),
+                    "parity": pa.array(parities, pa.binary()),
                 }
             )
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
     with np.errstate(over="ignore"):
         for batch in batches:
             leader, leader_set, kept = None, None, []
             for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
                 if text_b != leader:
-                    leader, leader_set = text_b, shingle_set(text_b)
-                own = shingle_set(text_a)
+                    leader, leader_set = text_b, shingle_set(text_b.as_py())
+                own = shingle_set(text_a.as_py())
                 shared = overlap(own, leader_set)
                 kept.append(100 * shared >= SIMILARITY_PERCENT * (len(own) + len(leader_set) - shared))
-            yield batch.loc[kept, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _probably_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     found = _probably_in(texts, "text_key", wanted)
     text = lambda x: found.select(F.struct("doc_id", "text_key").alias(f"rep_{x}"), F.col("text").alias(f"text_{x}"))
     both = named.join(text("a"), "rep_a").join(text("b"), "rep_b").select("a", "b", "text_a", "text_b")
-    return stored(both.mapInPandas(_similar, "a binary, b binary").distinct())
+    return stored(both.mapInArrow(_similar, "a binary, b binary").distinct())
 
 
 def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -195,7 +197,7 @@ def _in_large_buckets(members: DataFrame, sets: DataFrame, every: bool) -> DataF
 def _linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signatures of docs, the classes of equal shingle sets, and (node, component) of linked classes."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    signed = stored(texts.select("doc_id", "text_key", "text").mapInPandas(_signatures, _SIGNATURE))
+    signed = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_signatures, _SIGNATURE))
     classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")

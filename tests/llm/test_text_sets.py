@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from iolens.llm import neardup
 from iolens.llm.decontamination import benchmark_leaks
 from iolens.llm.fingerprints import GRAM, WINDOW, digest, hashes, positions, with_fingerprint
-from iolens.llm.neardup import near_duplicates
+from iolens.llm.neardup import _signatures, near_duplicates
 from iolens.llm.packing import pack, token_pieces
 from iolens.llm.site_lines import drop_site_lines
 from iolens.llm.tokens import token_ids, vocabulary_path
@@ -202,3 +204,19 @@ def test_near_duplicates_made_of_common_passages_only(spark, monkeypatch):
     assert len(links) >= 60
     got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == low
+
+
+def test_signatures_hold_one_text_at_a_time():
+    # Texts made up for the test: 400 times 2,000 words.
+    texts = [" ".join(f"word{(i * 31 + j) % 997}" for j in range(2000)) for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "text_key": range(400), "text": texts})
+    size = sum(map(len, texts))
+    del texts
+    tracemalloc.start()
+    try:
+        found = list(_signatures(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[0].num_rows == 400
+    assert peak < size / 2
