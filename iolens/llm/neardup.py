@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iolens.llm.components import connected_components
-from iolens.llm.shingles import overlap, shingle_set
-from iolens.llm.sketch import band_keys, sketch
+from iolens.llm.shingles import overlap, runs, shingle_sets
+from iolens.llm.sketch import band_keys, sketches
 from iolens.session import stored
 
 SIMILARITY_PERCENT = 75
@@ -46,13 +46,15 @@ _PAIRS_AT_ONCE = 1 << 16
 _SIGNATURE = "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, parity binary"
 
 
-def _parity(elements: np.ndarray) -> bytes:
-    """Per slot, whether an odd number of elements falls into it.
+def _parities(elements: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Per set and slot, whether an odd number of elements falls into it.
 
-    Two sketches differ in at most as many bits as their sets differ in elements.
+    elements holds the sets one after another, counts their sizes. Two sketches differ in at
+    most as many bits as their sets differ in elements.
     """
-    slots = (elements >> np.uint64(64 - _PARITY_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(slots, minlength=1 << _PARITY_BITS) & 1).tobytes()
+    slots = (elements >> np.uint64(64 - _PARITY_BITS)).astype(np.int64) + np.repeat(np.arange(len(counts)) << _PARITY_BITS, counts)
+    odd = np.bincount(slots, minlength=len(counts) << _PARITY_BITS) & 1
+    return [row.tobytes() for row in np.packbits(odd.reshape(-1, 1 << _PARITY_BITS), axis=1)]
 
 
 def _sketches(values: pd.Series) -> np.ndarray:
@@ -66,41 +68,48 @@ def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * sizes
 
 
+def _buffers(texts: pa.Array) -> Iterator:
+    """The UTF-8 bytes of every text, without copying them; none for a null."""
+    return (text.as_buffer() or b"" for text in texts)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with np.errstate(over="ignore"):
-        for batch in batches:
-            sizes, digests, bands, parities = [], [], [], []
-            # One text at a time: a batch of texts as Python strings takes several times its size.
-            for text in batch["text"]:
-                elements = shingle_set(text.as_py())
-                sizes.append(len(elements))
-                digests.append(xxhash.xxh3_128_digest(elements.tobytes()))
-                bands.append(band_keys(sketch(elements), ROWS_PER_BAND).view(np.int64) if len(elements) else [])
-                parities.append(_parity(elements))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_key": batch["text_key"],
-                    "n_shingles": pa.array(sizes, pa.int64()),
-                    "set_id": pa.array(digests, pa.binary()),
-                    "bands": pa.array(bands, pa.list_(pa.int64())),
-                    "parity": pa.array(parities, pa.binary()),
-                }
-            )
+    for batch in batches:
+        sizes, digests, parities, ends, bands = [], [], [], [0], []
+        # A few texts at a time: a whole batch of shingles takes several times the texts' size.
+        for run in runs(_buffers(batch["text"])):
+            sets = shingle_sets(run)
+            elements, counts = np.concatenate(sets), np.array([len(own) for own in sets])
+            keys = band_keys(sketches(elements, counts[counts > 0]), ROWS_PER_BAND).view(np.int64)
+            sizes.append(counts)
+            digests += [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
+            parities += _parities(elements, counts)
+            ends += (ends[-1] + np.cumsum(counts > 0) * keys.shape[1]).tolist()
+            bands.append(keys.ravel())
+        yield pa.RecordBatch.from_pydict(
+            {
+                "doc_id": batch["doc_id"],
+                "text_key": batch["text_key"],
+                "n_shingles": pa.array(np.concatenate([*sizes, []]).astype(np.int64)),
+                "set_id": pa.array(digests, pa.binary()),
+                "bands": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*bands, np.zeros(0, np.int64)]))),
+                "parity": pa.array(parities, pa.binary()),
+            }
+        )
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
-    with np.errstate(over="ignore"):
-        for batch in batches:
-            leader, leader_set, kept = None, None, []
-            for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
+    for batch in batches:
+        leader, leader_set, kept = None, None, []
+        leaders = iter(batch["text_b"])
+        for run in runs(_buffers(batch["text_a"])):
+            for own, text_b in zip(shingle_sets(run), leaders):
                 if text_b != leader:
-                    leader, leader_set = text_b, shingle_set(text_b.as_py())
-                own = shingle_set(text_a.as_py())
+                    leader, leader_set = text_b, shingle_sets([text_b.as_buffer()])[0]
                 shared = overlap(own, leader_set)
                 kept.append(100 * shared >= SIMILARITY_PERCENT * (len(own) + len(leader_set) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _probably_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 import tracemalloc
 import zlib
 
@@ -14,6 +15,7 @@ from iolens.llm.decontamination import benchmark_leaks
 from iolens.llm.fingerprints import GRAM, WINDOW, digest, hashes, positions, with_fingerprint
 from iolens.llm.neardup import _signatures, near_duplicates
 from iolens.llm.packing import pack, token_pieces
+from iolens.llm.shingles import runs, shingle_sets
 from iolens.llm.site_lines import drop_site_lines
 from iolens.llm.tokens import token_ids, vocabulary_path
 
@@ -220,3 +222,29 @@ def test_signatures_hold_one_text_at_a_time():
         tracemalloc.stop()
     assert found[0].num_rows == 400
     assert peak < size / 2
+
+
+def test_texts_hashed_together_have_their_own_shingles(monkeypatch):
+    rng = random.Random(5)
+    texts = [None, "", " \n", "one", "ONE", "é one two", " ".join(words(rng, 3000)), "x" * 5000 + " y", *(" ".join(words(rng, n)) for n in range(1, 60))]
+    buffers = [(t or "").encode() for t in texts]
+    together = shingle_sets(buffers)
+    assert [len(s) for s in together] == [len(shingles(t)) for t in texts]
+    assert together[3].tolist() == together[4].tolist()
+    # Long texts are cut between words, which changes no shingle.
+    monkeypatch.setattr("iolens.llm.shingles._RUN_BYTES", 1000)
+    assert all(np.array_equal(shingle_sets([one])[0], own) for one, own in zip(buffers, together))
+    assert sum(map(len, runs(buffers))) == len(buffers) and len(list(runs(buffers))) > 10
+
+
+def test_signatures_take_few_calls_per_text():
+    # Texts made up for the test: 2,000 times 100 words.
+    texts = [" ".join(f"word{(i * 31 + j) % 997}" for j in range(100)) for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text_key": range(2000), "text": texts})
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event == "call" else None)
+    try:
+        list(_signatures(iter([batch])))
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 10 * len(texts)
