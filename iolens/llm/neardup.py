@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from iolens.llm.components import connected_components
 from iolens.llm.shingles import overlap, runs, shingle_sets
 from iolens.llm.sketch import band_keys, sketches
-from iolens.session import stored
+from iolens.session import small_batches, stored
 
 SIMILARITY_PERCENT = 75
 ROWS_PER_BAND = 4
@@ -132,7 +132,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     found = _probably_in(texts, "text_key", wanted)
     text = lambda x: found.select(F.struct("doc_id", "text_key").alias(f"rep_{x}"), F.col("text").alias(f"text_{x}"))
     both = named.join(text("a"), "rep_a").join(text("b"), "rep_b").select("a", "b", "text_a", "text_b")
-    return stored(both.mapInArrow(_similar, "a binary, b binary").distinct())
+    with small_batches(pairs.sparkSession):
+        return stored(both.mapInArrow(_similar, "a binary, b binary").distinct())
 
 
 def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -206,7 +207,8 @@ def _in_large_buckets(members: DataFrame, sets: DataFrame, every: bool) -> DataF
 def _linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signatures of docs, the classes of equal shingle sets, and (node, component) of linked classes."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    signed = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_signatures, _SIGNATURE))
+    with small_batches(docs.sparkSession):
+        signed = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_signatures, _SIGNATURE))
     classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")

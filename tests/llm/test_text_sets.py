@@ -248,3 +248,19 @@ def test_signatures_take_few_calls_per_text():
     finally:
         sys.setprofile(None)
     assert len(calls) < 10 * len(texts)
+
+
+def test_long_texts_come_to_python_in_small_batches(spark, monkeypatch):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 3000) AS text")
+    before, sizes = spark.conf.get(key, None), spark.sparkContext.accumulator(0)
+
+    def largest(batches):
+        for batch in batches:
+            sizes.add(int(batch.nbytes > 6_000_000))
+            yield from _signatures(iter([batch]))
+
+    monkeypatch.setattr(neardup, "_signatures", largest)
+    assert near_duplicates(docs).where("kept").count() == 400
+    assert sizes.value == 0
+    assert spark.conf.get(key, None) == before
