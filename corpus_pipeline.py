@@ -4,6 +4,10 @@ Each stage takes (spark, docs, data_dir) and works on everything the stage befor
 Its result is written as Parquet and read again as the next stage's documents, so a lost
 executor repeats at most one stage. All stages but the last return the columns of documents.
 
+Texts go to Python in small batches, as a worker keeps much of the memory that its largest
+batch took. The ids to drop are written first: Spark then knows how few they are, and needn't
+shuffle the texts to leave them out.
+
 Documents are dropped by doc_id: rows that share one are dropped together, and rows
 without one are always kept.
 """
@@ -20,13 +24,14 @@ from iolens.llm.neardup import near_duplicates
 from iolens.llm.packing import pack, token_pieces
 from iolens.llm.site_lines import drop_site_lines
 from iolens.llm.toxicity import score_toxicity, train_toxicity_model
-from iolens.session import checkpoint_dir
+from iolens.session import checkpoint_dir, small_batches, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on all toxicity labels rejects."""
-    model = train_toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
+    with small_batches(spark):
+        model = train_toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+        rejected = stored(score_toxicity(docs, model).where("predicted = 1").select("doc_id"))
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -39,19 +44,21 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
+    with small_batches(spark):
+        leaks = stored(benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct())
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize what is left and place it, with its token ids, into sequences of 2048 tokens."""
-    return pack(token_pieces(docs, with_ids=True))
+    with small_batches(spark):
+        return pack(token_pieces(docs, with_ids=True))
 
 
 STAGES = [
